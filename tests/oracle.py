@@ -7,6 +7,7 @@ import os
 import re
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -34,11 +35,13 @@ def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
-            return "NaN"
+            return None
         return float(f"{v:.9g}")
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
@@ -59,7 +62,7 @@ def _norm_value(v):
 def _rows(df: pd.DataFrame, columns):
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(None if (x is pd.NaT) else x) for x in rec))
+        out.append(tuple(_norm_value(x) for x in rec))
     return out
 
 
