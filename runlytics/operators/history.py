@@ -59,10 +59,13 @@ def filter_history(summaries: DataFrame, end=None, start=None, session=None) ->
 def bucket_list(spark: SparkSession, end=None, start=None) -> DataFrame:
     """Every epoch-aligned 30-day bucket that overlaps ``[start, end)``."""
     start_ts, end_ts = history_range(end, start)
-    first = int(start_ts.timestamp()) // BUCKET_SECONDS
-    last_second = end_ts.timestamp()
-    # The last bucket is the one holding the final instant before ``end``.
-    last = int((last_second - 1e-6) // BUCKET_SECONDS)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    start_us = (start_ts - epoch) // dt.timedelta(microseconds=1)
+    end_us = (end_ts - epoch) // dt.timedelta(microseconds=1)
+    bucket_us = BUCKET_SECONDS * 1_000_000
+    first = start_us // bucket_us
+    # The last bucket is the one holding the final microsecond before ``end``.
+    last = (end_us - 1) // bucket_us
     if end_ts <= start_ts:
         return spark.range(0).select(F.lit(None).cast("timestamp").alias("bucket_start"))
     return spark.range(first, last + 1).select(

@@ -43,7 +43,7 @@ def spark():
 def data_root():
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return root
 
 
@@ -55,3 +55,19 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    """The small copy of the tables with nulls, repeated rows and repeated keys, if present."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        path = os.path.join(os.path.dirname(os.path.abspath(data_root)), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the test data")
+    return path
+
+
+@pytest.fixture()
+def tmp_folder(tmp_path):
+    return str(tmp_path)
