@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlytics.functions.time import event_time, utc_hour_start
+from runlytics.functions.time import event_time, point_time_text, utc_hour_start
 
 # Defaults used when a point has no environment value.
 DEFAULT_TEMPERATURE = 20.0
@@ -291,3 +291,37 @@ def environment_events(points: DataFrame, hourly: DataFrame, time_col: str = "ts
         F.coalesce(F.col("h.humidity"), F.lit(DEFAULT_HUMIDITY)).alias("humidity"),
         F.coalesce(F.col("h.aqi"), F.lit(float(DEFAULT_AQI))).alias("aqi"),
     )
+
+
+def environment_event_bodies(events: DataFrame) -> DataFrame:
+    """Each replayed environment event as the weather and the air JSON body posted to the
+    intake (two bodies per event), stamped with the event's time as ``+00:00`` text."""
+    time_text = point_time_text("event_time")
+    weather = events.select(
+        "session_id",
+        "event_time",
+        F.lit("weather").alias("stream_type"),
+        F.to_json(
+            F.struct(
+                F.lit("weather").alias("stream_type"),
+                F.col("session_id"),
+                time_text.alias("time"),
+                F.col("temperature"),
+                F.col("humidity"),
+            )
+        ).alias("body"),
+    )
+    air = events.select(
+        "session_id",
+        "event_time",
+        F.lit("airquality").alias("stream_type"),
+        F.to_json(
+            F.struct(
+                F.lit("airquality").alias("stream_type"),
+                F.col("session_id"),
+                time_text.alias("time"),
+                F.col("aqi"),
+            )
+        ).alias("body"),
+    )
+    return weather.unionByName(air)

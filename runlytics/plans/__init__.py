@@ -38,15 +38,18 @@ JOBS = {
     "hourly_environment_rows": environment.hourly_environment_rows,
     "hourly_environment_points": environment.hourly_environment_points,
     "replay_environment_events": environment.replay_environment_events,
+    "environment_event_bodies": environment.environment_event_bodies,
     "route_wire_events": intake.route_wire_events,
     "ingest_wire_events": intake.ingest_wire_events,
     "intake_session_summaries": intake.intake_session_summaries,
     "merge_event_channels": intake.merge_event_channels,
+    "intake_quarantine": intake.intake_quarantine,
     "activity_catalog": activities.activity_catalog,
     "explode_activity_streams": activities.explode_activity_streams,
     "activity_starts": activities.activity_starts,
     "nearest_start_place": activities.nearest_start_place,
     "name_activity_sessions": activities.name_activity_sessions,
+    "place_session_counters": activities.place_session_counters,
     "replay_activity_sessions": activities.replay_activity_sessions,
     "point_event_bodies": activities.point_event_bodies,
     "replayed_session_summaries": activities.replayed_session_summaries,

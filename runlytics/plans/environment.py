@@ -62,3 +62,8 @@ def replay_environment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One weather and one air reading per session at its first point and each new hour."""
     points = with_event_time(tables.track_points(spark, data_dir))
     return env.environment_events(points, hourly_environment_rows(spark, data_dir))
+
+
+def environment_event_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather and air JSON bodies a replay posts for each environment event."""
+    return env.environment_event_bodies(replay_environment_events(spark, data_dir))

@@ -35,3 +35,8 @@ def merge_event_channels(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.weather_events(spark, data_dir),
         tables.air_events(spark, data_dir),
     )
+
+
+def intake_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intake bodies that are not JSON objects, kept aside with the time they arrived."""
+    return intake.quarantine(intake.decode_bodies(tables.wire_events(spark, data_dir)))
