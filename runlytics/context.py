@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_WORK_DIRS: dict[int, str] = {}
 
@@ -65,3 +65,10 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else (
         f"{data_dir.rstrip('/')}/{name}.parquet"
     )
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a DataFrame that several branches of one job read into the checkpoint folder,
+    cutting its lineage so that it is computed once and survives the loss of an executor."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -136,18 +136,64 @@ def alert_status(
     )
 
 
-def fatigue_report(scored: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Per session: scored and flagged points, peak delta and number of firing ticks."""
-    per_session = scored.filter(F.col("session_id").isNotNull()).groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("scored_points"),
-        F.count_if(F.col("fatigue_alert")).alias("flagged_points"),
-        F.max("fatigue_delta").alias("max_fatigue_delta"),
+def tick_candidates(
+    time_col: str = "ts", lookback_s: int = LOOKBACK_SECONDS, every_s: int = TICK_SECONDS
+) -> F.Column:
+    """Array of the ticks whose lookback ``[tick - lookback, tick)`` holds the time.
+
+    Integer microsecond arithmetic, the same rule as the sliding window used by
+    ``sustained_ticks``: ticks ``base + k * every`` for ``k = 1 .. ceil(lookback / every)``
+    with ``base`` the last tick at or before the time, kept when ``tick - lookback <= t``.
+    """
+    us = F.unix_micros(time_col)
+    every_us = every_s * 1_000_000
+    base = F.floor(us / F.lit(every_us)) * F.lit(every_us)
+    reach = -(-lookback_s // every_s)
+    ticks = [base + F.lit(k * every_us) for k in range(1, reach + 1)]
+    kept = [F.when(t - F.lit(lookback_s * 1_000_000) <= us, t) for t in ticks]
+    return F.filter(F.array(*kept), lambda t: t.isNotNull())
+
+
+def fatigue_report(
+    scored: DataFrame,
+    time_col: str = "ts",
+    lookback_s: int = LOOKBACK_SECONDS,
+    every_s: int = TICK_SECONDS,
+    limit: int = ALERT_LIMIT,
+) -> DataFrame:
+    """Per session: scored and flagged points, peak delta and number of firing ticks.
+
+    One pass over the scored rows: a flagged point with a time becomes one row per tick
+    whose lookback holds it (the first of them marked as the point itself); every other row
+    stays a single row without a tick. A first aggregate per (session, tick) gives the tick
+    counts and the partial session totals, a second one per session adds them up.
+    """
+    flagged = F.col("fatigue_alert") & F.col(time_col).isNotNull()
+    ticks = tick_candidates(time_col, lookback_s, every_s)
+    entries = F.when(
+        flagged,
+        F.transform(
+            ticks,
+            lambda t, i: F.struct(t.alias("tick"), (i == 0).alias("primary")),
+        ),
+    ).otherwise(
+        F.array(F.struct(F.lit(None).cast("bigint").alias("tick"), F.lit(True).alias("primary")))
+    )
+    expanded = scored.filter(F.col("session_id").isNotNull()).select(
+        "session_id", "fatigue_alert", "fatigue_delta", F.explode(entries).alias("e")
+    )
+    primary = F.col("e.primary")
+    per_tick = expanded.groupBy("session_id", F.col("e.tick").alias("tick")).agg(
+        F.count_if(primary).alias("rows"),
+        F.count_if(primary & F.col("fatigue_alert")).alias("flagged"),
+        F.max(F.when(primary, F.col("fatigue_delta"))).alias("max_delta"),
+        F.count(F.lit(1)).alias("in_lookback"),
     )
-    tick_counts = ticks.groupBy("session_id").agg(F.count(F.lit(1)).alias("firing_ticks"))
-    return per_session.join(tick_counts, "session_id", "left").select(
-        "session_id",
-        "scored_points",
-        "flagged_points",
-        "max_fatigue_delta",
-        F.coalesce(F.col("firing_ticks"), F.lit(0)).cast("bigint").alias("firing_ticks"),
+    return per_tick.groupBy("session_id").agg(
+        F.sum("rows").cast("bigint").alias("scored_points"),
+        F.sum("flagged").cast("bigint").alias("flagged_points"),
+        F.max("max_delta").alias("max_fatigue_delta"),
+        F.count_if(F.col("tick").isNotNull() & (F.col("in_lookback") > limit))
+        .cast("bigint")
+        .alias("firing_ticks"),
     )

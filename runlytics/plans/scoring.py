@@ -110,8 +110,7 @@ def fatigue_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_fatigue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session: scored and flagged points, peak delta and firing ticks."""
-    scored = scored_with_time(spark, data_dir)
-    return fatigue.fatigue_report(scored, _ticks(scored))
+    return fatigue.fatigue_report(scored_with_time(spark, data_dir))
 
 
 def history_index(spark: SparkSession, data_dir: str) -> DataFrame:
