@@ -53,3 +53,9 @@ def plus_seconds(ts: Column | str, seconds: Column | str) -> Column:
 def epoch_seconds(ts: Column | str) -> Column:
     """Seconds since the epoch as a double (microsecond precision kept)."""
     return F.unix_micros(_col(ts)) / F.lit(1_000_000.0)
+
+
+def day_and_hour(ts: Column | str) -> tuple[Column, Column]:
+    """UTC date and hour of day of a timestamp."""
+    t = _col(ts)
+    return F.to_date(t), F.hour(t)

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlytics.functions.time import event_time, point_time_text, utc_hour_start
+from runlytics.functions.time import day_and_hour, event_time, point_time_text, utc_hour_start
 
 # Defaults used when a point has no environment value.
 DEFAULT_TEMPERATURE = 20.0
@@ -249,7 +249,8 @@ def with_hourly_environment(
 ) -> DataFrame:
     """Attach the hourly values of the point's session, UTC date and hour; defaults
     otherwise, each on its own. AQI is truncated toward zero."""
-    p = points.withColumns({"_date": F.to_date(time_col), "_hour": F.hour(time_col)}).alias("p")
+    day, hour = day_and_hour(time_col)
+    p = points.withColumns({"_date": day, "_hour": hour}).alias("p")
     hv = hourly.select(
         "session_id", "date", "hour", "temperature", "humidity",
         truncate_to_int(F.col("aqi")).alias("aqi"),

@@ -39,6 +39,19 @@ def score_fatigue(predicted: DataFrame, threshold_col: str = "fatigue_threshold"
     return scored.drop("prediction", "features")
 
 
+def with_threshold(points: DataFrame, calibration: DataFrame | None, default=DEFAULT_THRESHOLD):
+    """Attach the calibrated threshold (a one-row ``threshold`` table), or the default.
+
+    The table has one row by construction, so its value is read as a scalar and attached
+    as a literal; the scorer calls this again for every batch.
+    """
+    value = None
+    if calibration is not None:
+        row = calibration.select(F.max("threshold")).first()
+        value = row[0] if row else None
+    return points.withColumn("fatigue_threshold", F.lit(float(default if value is None else value)))
+
+
 def tick_window_offset(lookback_s: int = LOOKBACK_SECONDS, every_s: int = TICK_SECONDS) -> int:
     """Start offset that puts the end of each ``lookback``-long window on a tick."""
     return (every_s - lookback_s % every_s) % every_s

@@ -9,6 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runlytics.context import table_path, use_utc
+from runlytics.schemas import (
+    ACTIVITY_SCHEMA,
+    ACTIVITY_STREAM_SCHEMA,
+    AIR_DAY_SCHEMA,
+    WEATHER_DAY_SCHEMA,
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +67,23 @@ def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a training or holdout CSV written with a header; column types are inferred."""
     use_utc(spark)
     return spark.read.csv(path, header=True, inferSchema=True)
+
+
+def read_activities_json(spark: SparkSession, list_path: str, payload_path: str):
+    """Activity lists and array payloads landed as JSON by the activity-service fetcher.
+
+    Returns ``(activities, activity_streams)`` with the same schemas as the Parquet tables;
+    payload files carry the activity id next to the six ``{"data": [...]}`` series.
+    """
+    use_utc(spark)
+    acts = spark.read.schema(ACTIVITY_SCHEMA).json(list_path)
+    payloads = spark.read.schema(ACTIVITY_STREAM_SCHEMA).json(payload_path)
+    return acts, payloads
+
+
+def read_hourly_json(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Daily hourly payloads landed as JSON (``kind`` is ``weather`` or ``air``), one object
+    per session and UTC day with the arrays under ``hourly``."""
+    use_utc(spark)
+    schema = WEATHER_DAY_SCHEMA if kind == "weather" else AIR_DAY_SCHEMA
+    return spark.read.schema(schema).json(path)
