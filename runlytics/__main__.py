@@ -11,7 +11,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from runlytics.context import use_utc
+from runlytics.context import configure, use_utc
 from runlytics.plans import JOBS
 
 
@@ -22,7 +22,8 @@ def main(argv=None) -> int:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
-    spark = use_utc(SparkSession.builder.appName(f"runlytics-{args.job}").getOrCreate())
+    builder = configure(SparkSession.builder.appName(f"runlytics-{args.job}"))
+    spark = use_utc(builder.getOrCreate())
     result = JOBS[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -16,6 +16,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_WORK_DIRS: dict[int, str] = {}
 
+# Session settings for large clusters. Adaptive execution sizes shuffle partitions from the
+# measured map output, converts joins to broadcast joins only when a side's materialized
+# size is under the threshold, and splits skewed join partitions (a session that holds a
+# large share of all points) across several tasks.
+SCALE_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+
+def configure(builder: SparkSession.Builder, conf: dict | None = None) -> SparkSession.Builder:
+    """Apply the scale settings (or ``conf``) to a session builder."""
+    for key, value in (SCALE_CONF if conf is None else conf).items():
+        builder = builder.config(key, value)
+    return builder
+
 
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC (dates, hours and texts are UTC by definition)."""

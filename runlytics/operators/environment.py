@@ -230,7 +230,7 @@ def hourly_rows(weather_days: DataFrame, air_days: DataFrame) -> DataFrame:
         .agg(F.max(F.get(F.col("q"), F.col("hour"))).alias("aqi"))
     )
     both = weather.join(air, ["session_id", "date", "hour"], "full")
-    day = F.to_date("date", "yyyy-MM-dd")
+    day = F.try_to_date(F.col("date"), "yyyy-MM-dd")
     return both.select(
         "session_id",
         day.alias("date"),
