@@ -62,23 +62,36 @@ def air_readings(air_events: DataFrame) -> DataFrame:
     )
 
 
+def _tagged_readings(weather_events: DataFrame, air_events: DataFrame) -> DataFrame:
+    """Weather and air rows in one frame: ``w`` holds a usable weather reading as a struct
+    (time, temperature, humidity), ``a`` a usable air reading (time, aqi); the other is null.
+    """
+    w = weather_readings(weather_events).select(
+        "session_id",
+        "ts",
+        F.when(F.col("usable"), F.struct("ts", "temperature", "humidity")).alias("w"),
+        F.lit(None).cast("struct<ts:timestamp,aqi_value:double>").alias("a"),
+    )
+    a = air_readings(air_events).select(
+        "session_id",
+        "ts",
+        F.lit(None).cast("struct<ts:timestamp,temperature:double,humidity:double>").alias("w"),
+        F.when(F.col("usable"), F.struct("ts", "aqi_value")).alias("a"),
+    )
+    return w.unionByName(a).filter(F.col("session_id").isNotNull())
+
+
 def latest_environment(weather_events: DataFrame, air_events: DataFrame) -> DataFrame:
     """Latest usable weather and air reading per session (the environment state).
 
     Ties in time go to the greatest (temperature, humidity) pair or the greatest AQI. Every
     non-null session of either table gets a row; a kind without usable readings is null.
-    Two partial aggregates keyed by session and a full join that reuses their partitioning.
+    One aggregate with a partial stage over both topics.
     """
-    w = weather_readings(weather_events).filter(F.col("session_id").isNotNull())
-    latest_w = w.groupBy("session_id").agg(
-        F.max(F.when(F.col("usable"), F.struct("ts", "temperature", "humidity"))).alias("w")
+    latest = _tagged_readings(weather_events, air_events).groupBy("session_id").agg(
+        F.max("w").alias("w"), F.max("a").alias("a")
     )
-    a = air_readings(air_events).filter(F.col("session_id").isNotNull())
-    latest_a = a.groupBy("session_id").agg(
-        F.max(F.when(F.col("usable"), F.struct("ts", "aqi_value"))).alias("a")
-    )
-    both = latest_w.join(latest_a, "session_id", "full")
-    return both.select(
+    return latest.select(
         "session_id",
         F.col("w.temperature").alias("temperature"),
         F.col("w.humidity").alias("humidity"),
@@ -110,21 +123,21 @@ def environment_timeline(weather_events: DataFrame, air_events: DataFrame) -> Da
     """Per session, the environment in force from each reading time until the next.
 
     Returns ``session_id, from_ts, to_ts, temperature, humidity, aqi``; ``to_ts`` is null for
-    the last piece. Built from the readings only (about one per session and hour).
+    the last piece. Built from the readings only (about one per session and hour): one
+    aggregate per (session, time) over both topics, then a window per session.
     """
-    w = (
-        weather_readings(weather_events)
-        .filter(F.col("usable") & F.col("session_id").isNotNull())
-        .groupBy("session_id", "ts")
-        .agg(F.max(F.struct("temperature", "humidity")).alias("w"))
-    )
-    a = (
-        air_readings(air_events)
-        .filter(F.col("usable") & F.col("session_id").isNotNull())
+    changes = (
+        _tagged_readings(weather_events, air_events)
+        .filter(F.col("w").isNotNull() | F.col("a").isNotNull())
         .groupBy("session_id", "ts")
-        .agg(F.max("aqi_value").alias("a"))
+        .agg(
+            F.max(F.struct("w.temperature", "w.humidity")).alias("w"),
+            F.max("a.aqi_value").alias("a"),
+        )
+        .withColumn(
+            "w", F.when(F.col("w.temperature").isNotNull(), F.col("w"))
+        )
     )
-    changes = w.join(a, ["session_id", "ts"], "full")
     order = Window.partitionBy("session_id").orderBy("ts")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return changes.select(
