@@ -18,7 +18,7 @@ WITH o AS (
          json_extract_string(body, '$.aqi') AS aqi
   FROM o
 )
-SELECT received_at,
+SELECT received_at AT TIME ZONE 'UTC' AS received_at,
        CASE st WHEN 'weather' THEN 'weatherdata' WHEN 'airquality' THEN 'airquality' ELSE 'running-live-data' END AS topic,
        st AS stream_type, session_id,
        CASE WHEN st IN ('strava', 'weather', 'airquality') THEN coalesce(s_time, l_time) ELSE l_time END AS timestamp,

@@ -80,3 +80,21 @@ def write_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .save()
     )
+
+
+def compact_revisions(
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    out_path: str,
+    snapshot: bool = False,
+) -> None:
+    """Write the current view of a revision log as the first batch of a new log.
+
+    Readers then switch to ``out_path``; the old log stays in place until its owner removes
+    it. ``snapshot`` keeps all rows of each key's newest revision (feeds) instead of one.
+    """
+    log = spark.read.parquet(path)
+    newest = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    current = latest_snapshot_by_key(log, keys) if snapshot else latest_by_key(log, keys)
+    write_batch(current, out_path, 0 if newest is None else int(newest))
