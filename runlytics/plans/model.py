@@ -16,7 +16,7 @@ from runlytics.sources import tables
 from runlytics.sources.sinks import write_holdout
 
 PREDICTION_REPORT_SIZE = 20
-_LOADED: dict[tuple[int, str], m.FatigueModel] = {}
+_LOADED: dict[tuple[str, str], m.FatigueModel] = {}
 
 
 def _model_folder(spark: SparkSession, data_dir: str) -> str:
@@ -57,7 +57,7 @@ def train(spark: SparkSession, data_dir: str) -> m.FatigueModel:
 
 def fatigue_model(spark: SparkSession, data_dir: str, retrain: bool = False) -> m.FatigueModel:
     """The model for a data folder: loaded once per application, trained when missing."""
-    key = (id(spark.sparkContext), table_path(data_dir, "historical_runs"))
+    key = (spark.sparkContext.applicationId, table_path(data_dir, "historical_runs"))
     if not retrain and key in _LOADED:
         return _LOADED[key]
     fitted = None if retrain else _load(spark, _model_folder(spark, data_dir))

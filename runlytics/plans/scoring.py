@@ -17,6 +17,7 @@ from runlytics.plans.environment import asof_enriched_points
 from runlytics.plans.model import fatigue_model
 from runlytics.plans.summaries import session_summaries
 from runlytics.schemas import SCORED_COLUMNS
+from runlytics.sources import sinks
 from runlytics.functions.bands import alert_label
 
 ALERT_EVALUATION_TIME = "2025-10-12T09:00:00Z"
@@ -119,6 +120,20 @@ def history_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.history(points, session_summaries(spark, data_dir)).select(*HISTORY_COLUMNS)
 
 
+def write_history_store(spark: SparkSession, data_dir: str, path: str, run_id: int) -> None:
+    """Backfill the history store: scored points appended under the run id and partitioned by
+    UTC date, summaries recorded as a revision keyed by ``document_id``."""
+    sinks.append_history(scored_with_time(spark, data_dir), f"{path}/points", run_id)
+    sinks.upsert_revisions(session_summaries(spark, data_dir), f"{path}/summaries", run_id)
+
+
+def read_history_store(spark: SparkSession, path: str) -> DataFrame:
+    """The history store as one table: every stored point and the current summaries."""
+    points = spark.read.parquet(f"{path}/points").drop("date", sinks.BATCH_COLUMN)
+    summaries = sinks.latest_by_key(spark.read.parquet(f"{path}/summaries"), ["document_id"])
+    return hist.history(points, summaries).select(*HISTORY_COLUMNS)
+
+
 HISTORY_COLUMNS = [
     "session_id",
     "avg_hr",

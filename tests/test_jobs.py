@@ -160,3 +160,15 @@ def test_point_event_bodies_round_trip(spark, sf001):
                 assert key not in body
             else:
                 assert body[key] == pytest.approx(value)
+
+
+def test_history_store_backfill_is_idempotent(spark, sf001, tmp_folder):
+    path = tmp_folder + "/history"
+    scoring.write_history_store(spark, sf001, path, 0)
+    scoring.write_history_store(spark, sf001, path, 0)
+    stored = scoring.read_history_store(spark, path)
+    direct = scoring.history_index(spark, sf001)
+    assert stored.count() == direct.count()
+    dates = spark.read.parquet(path + "/points").select("date").distinct().count()
+    assert dates > 1
+    assert stored.exceptAll(direct).count() == 0
