@@ -377,3 +377,47 @@ def test_efficiency_band_bounds(spark, value, band):
 
     df = spark.createDataFrame([(value,)], "v double")
     assert df.select(efficiency_band("v")).first()[0] == band
+
+
+def test_caps_keep_exactly_the_newest_entries(spark):
+    from runlytics.operators import feeds
+
+    base = 1_767_261_600
+    rows = [
+        (37.5, 15.0, 1.0, _ts_text(base + i), "hot", _ts_text(base + i), 150, 160, float(i))
+        for i in range(1500)
+    ] + [(37.5, 15.0, 1.0, _ts_text(base), "cold", None, 150, 160, 0.0)]
+    pts = spark.createDataFrame(rows, POINT_SCHEMA)
+    kept = feeds.keep_newest(clean_points(pts), feeds.TRACKING_FEED_SIZE)
+    got = {r.session_id: [] for r in kept.select("session_id").distinct().collect()}
+    for r in kept.select("session_id", "distance", "newest_rank").collect():
+        got[r.session_id].append((r.newest_rank, r.distance))
+    hot = sorted(got["hot"])
+    assert len(hot) == 1000
+    assert hot[0] == (1, 1499.0) and hot[-1] == (1000, 500.0)
+    assert got["cold"] == [(1, 0.0)]
+    oldest = feeds.oldest_first_rank(kept).filter("session_id = 'hot' AND rank = 1").first()
+    assert oldest.distance == 500.0
+
+
+def _ts_text(epoch: int) -> str:
+    return dt.datetime.fromtimestamp(epoch, UTC).strftime("%Y-%m-%dT%H:%M:%S+00:00")
+
+
+def test_session_list_stops_at_one_thousand(spark):
+    t = ts("2026-01-20T10:00:00Z")
+    rows = [(f"s{i:05d}", 140.0, 160.0, t) for i in range(1200)]
+    s = spark.createDataFrame(rows, "session_id string, avg_hr double, avg_cadence double, last_ts timestamp")
+    got = [r.session_id for r in hist.list_sessions(s).collect()]
+    assert got == [f"s{i:05d}" for i in range(1000)]
+
+
+def test_catalog_keeps_each_athletes_fifty_newest(spark):
+    rows = [(i, 1, f"run {i}", 1234.5, f"2025-03-{1 + i % 28:02d}T0{i % 10}:00:00Z") for i in range(60)]
+    rows += [(500, 2, None, None, "2025-01-01"), (500, 2, "later name", 2500.0, None)]
+    acts = spark.createDataFrame(rows, ACTIVITY_SCHEMA)
+    got = act.activity_catalog(acts).collect()
+    one = sorted((r.rank, r.id) for r in got if r.athlete_id == 1)
+    assert [r for r, _ in one] == list(range(1, 51))
+    two = [r for r in got if r.athlete_id == 2]
+    assert [(r.rank, r.name, r.km, r.start_date) for r in two] == [(1, "later name", 2.5, "2025-01-01")]
