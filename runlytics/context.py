@@ -97,3 +97,20 @@ def materialize(df: DataFrame) -> DataFrame:
     cutting its lineage so that it is computed once and survives the loss of an executor."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _file_status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system the cluster can reach."""
+    return _file_status(spark, path) is not None
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    status = _file_status(spark, path)
+    return status is not None and status.isDirectory()
