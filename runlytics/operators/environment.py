@@ -221,28 +221,38 @@ def hourly_rows(weather_days: DataFrame, air_days: DataFrame) -> DataFrame:
     """One row per (session, UTC date, hour) present in either hourly payload.
 
     Several payload rows for one session and date give the largest non-null value; a short
-    array or null element gives null. Indexes past 23 are ignored.
+    array or null element gives null. Indexes past 23 are ignored. Both payloads are
+    exploded into one frame and combined with a single aggregate.
     """
     t = F.col("hourly.temperature_2m")
     h = F.col("hourly.relative_humidity_2m")
-    weather = (
-        weather_days.select(
-            "session_id", "date", t.alias("t"), h.alias("h"),
-            F.explode(_array_hours([t, h])).alias("hour"),
-        )
-        .groupBy("session_id", "date", "hour")
-        .agg(
-            F.max(F.get(F.col("t"), F.col("hour"))).alias("temperature"),
-            F.max(F.get(F.col("h"), F.col("hour"))).alias("humidity"),
-        )
-    )
     q = F.col("hourly.european_aqi")
-    air = (
-        air_days.select("session_id", "date", q.alias("q"), F.explode(_array_hours([q])).alias("hour"))
-        .groupBy("session_id", "date", "hour")
-        .agg(F.max(F.get(F.col("q"), F.col("hour"))).alias("aqi"))
+    hour = F.col("hour")
+    weather = weather_days.select(
+        "session_id", "date", t.alias("t"), h.alias("h"), F.explode(_array_hours([t, h])).alias("hour")
+    ).select(
+        "session_id",
+        "date",
+        "hour",
+        F.get(F.col("t"), hour).alias("temperature"),
+        F.get(F.col("h"), hour).alias("humidity"),
+        F.lit(None).cast("double").alias("aqi"),
+    )
+    air = air_days.select(
+        "session_id", "date", q.alias("q"), F.explode(_array_hours([q])).alias("hour")
+    ).select(
+        "session_id",
+        "date",
+        "hour",
+        F.lit(None).cast("double").alias("temperature"),
+        F.lit(None).cast("double").alias("humidity"),
+        F.get(F.col("q"), hour).alias("aqi"),
+    )
+    both = weather.unionByName(air).groupBy("session_id", "date", "hour").agg(
+        F.max("temperature").alias("temperature"),
+        F.max("humidity").alias("humidity"),
+        F.max("aqi").alias("aqi"),
     )
-    both = weather.join(air, ["session_id", "date", "hour"], "full")
     day = F.try_to_date(F.col("date"), "yyyy-MM-dd")
     return both.select(
         "session_id",
