@@ -172,3 +172,18 @@ def test_history_store_backfill_is_idempotent(spark, sf001, tmp_folder):
     dates = spark.read.parquet(path + "/points").select("date").distinct().count()
     assert dates > 1
     assert stored.exceptAll(direct).count() == 0
+
+
+def test_split_share_and_model_quality_on_ten_thousand_rows(spark, data_root):
+    import os
+
+    sf01 = os.path.join(data_root, "sf0.1")
+    clean = model.training_rows_clean(spark, sf01).count()
+    assert clean >= 10_000
+    trained = model.train_fatigue_model(spark, sf01).first()
+    assert trained.train_rows + trained.holdout_rows == clean
+    assert abs(trained.holdout_rows / clean - 0.3) <= 0.01
+    assert trained.rmse <= 8.0 and trained.mae <= 6.5 and trained.r2 >= 0.6
+    assert trained.threshold == model.fatigue_threshold(spark, sf01).first()[0]
+    importances = {r.feature: r.importance for r in model.feature_importances(spark, sf01).collect()}
+    assert max(importances, key=importances.get) == "distance"
