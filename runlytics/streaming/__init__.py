@@ -1,0 +1 @@
+"""The long-running Structured Streaming queries of the live pipeline."""
