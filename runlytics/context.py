@@ -16,21 +16,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_WORK_DIRS: dict[int, str] = {}
 
-# Session settings for large clusters. Adaptive execution sizes shuffle partitions from the
-# measured map output, converts joins to broadcast joins only when a side's materialized
-# size is under the threshold, and splits skewed join partitions (a session that holds a
-# large share of all points) across several tasks.
+# Session settings for batch jobs on a large cluster. Adaptive execution starts full-data
+# shuffles (the point side of the environment joins) at 100,000 partitions, about 1 GB each
+# for 100 TB, and coalesces the small shuffles that follow partial aggregation down to 256 MB
+# partitions. It converts a join to a broadcast join only when the measured size of a side
+# is under 64 MB, and splits skewed join partitions (a session that holds a large share of
+# all points) across several tasks.
 SCALE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "100000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+# Settings for the streaming pipeline. The shuffle partition count is fixed into each query's
+# checkpoint at its first start and becomes its number of state-store partitions, which
+# adaptive execution does not coalesce, so it is sized for the live state (one row per
+# session and open window) rather than for a backfill.
+STREAMING_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.shuffle.partitions": "800",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
