@@ -421,3 +421,33 @@ def test_catalog_keeps_each_athletes_fifty_newest(spark):
     assert [r for r, _ in one] == list(range(1, 51))
     two = [r for r in got if r.athlete_id == 2]
     assert [(r.rank, r.name, r.km, r.start_date) for r in two] == [(1, "later name", 2.5, "2025-01-01")]
+
+
+def test_json_payload_readers_match_the_tables(spark, sf0001, tmp_folder):
+    from runlytics.sources import tables
+
+    acts = tables.activities(spark, sf0001)
+    streams = tables.activity_streams(spark, sf0001)
+    acts.write.json(tmp_folder + "/acts")
+    streams.write.json(tmp_folder + "/streams")
+    got_acts, got_streams = tables.read_activities_json(spark, tmp_folder + "/acts", tmp_folder + "/streams")
+    assert got_acts.exceptAll(acts).count() == 0 and acts.exceptAll(got_acts).count() == 0
+    assert got_streams.count() == streams.count()
+    days = tables.weather_days(spark, sf0001)
+    days.write.json(tmp_folder + "/days")
+    assert tables.read_hourly_json(spark, tmp_folder + "/days", "weather").exceptAll(days).count() == 0
+
+
+def test_read_feed_reads_oldest_or_newest_first(spark):
+    from runlytics.operators import feeds
+
+    rows = [("s", f"2026-01-01T10:00:{i:02d}Z", f"2026-01-01T10:00:{i:02d}+00:00", 1.0, 1.0, 0.0, 0.0, 1, 1) for i in range(10)]
+    feed = spark.createDataFrame(
+        rows,
+        "session_id string, timestamp string, ingestion_timestamp string, latitude double, longitude double, "
+        "distance double, elevation double, heart_rate int, cadence int",
+    )
+    oldest = [r.timestamp[-3:-1] for r in feeds.read_feed(feed, 3).orderBy("rank").collect()]
+    newest = [r.timestamp[-3:-1] for r in feeds.read_feed(feed, 3, newest_first=True).orderBy("rank").collect()]
+    assert oldest == ["00", "01", "02"]
+    assert newest == ["09", "08", "07"]
