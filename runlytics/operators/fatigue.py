@@ -151,8 +151,9 @@ def alert_status(
 
 def tick_candidates(
     time_col: str = "ts", lookback_s: int = LOOKBACK_SECONDS, every_s: int = TICK_SECONDS
-) -> F.Column:
-    """Array of the ticks whose lookback ``[tick - lookback, tick)`` holds the time.
+) -> list[F.Column]:
+    """The ticks whose lookback ``[tick - lookback, tick)`` may hold the time, one column
+    each, null where the tick's lookback does not hold it.
 
     Integer microsecond arithmetic, the same rule as the sliding window used by
     ``sustained_ticks``: ticks ``base + k * every`` for ``k = 1 .. ceil(lookback / every)``
@@ -160,11 +161,10 @@ def tick_candidates(
     """
     us = F.unix_micros(time_col)
     every_us = every_s * 1_000_000
-    base = F.floor(us / F.lit(every_us)) * F.lit(every_us)
+    base = us - F.pmod(us, F.lit(every_us))
     reach = -(-lookback_s // every_s)
     ticks = [base + F.lit(k * every_us) for k in range(1, reach + 1)]
-    kept = [F.when(t - F.lit(lookback_s * 1_000_000) <= us, t) for t in ticks]
-    return F.filter(F.array(*kept), lambda t: t.isNotNull())
+    return [F.when(t - F.lit(lookback_s * 1_000_000) <= us, t) for t in ticks]
 
 
 def fatigue_report(
@@ -176,33 +176,31 @@ def fatigue_report(
 ) -> DataFrame:
     """Per session: scored and flagged points, peak delta and number of firing ticks.
 
-    One pass over the scored rows: a flagged point with a time becomes one row per tick
-    whose lookback holds it (the first of them marked as the point itself); every other row
-    stays a single row without a tick. A first aggregate per (session, tick) gives the tick
-    counts and the partial session totals, a second one per session adds them up.
+    One pass over the scored rows. Every row yields one entry without a tick (it counts the
+    row itself), and a flagged point with a time also yields one entry per tick whose
+    lookback holds it. A first aggregate per (session, tick) gives the tick counts and the
+    partial session totals, a second one per session adds them up. The expansion is a plain
+    array and explode, which stays inside generated code.
     """
     flagged = F.col("fatigue_alert") & F.col(time_col).isNotNull()
-    ticks = tick_candidates(time_col, lookback_s, every_s)
-    entries = F.when(
-        flagged,
-        F.transform(
-            ticks,
-            lambda t, i: F.struct(t.alias("tick"), (i == 0).alias("primary")),
-        ),
-    ).otherwise(
-        F.array(F.struct(F.lit(None).cast("bigint").alias("tick"), F.lit(True).alias("primary")))
+    own = F.struct(F.lit(None).cast("bigint").alias("tick"), F.lit(True).alias("own"))
+    per_tick = [
+        F.when(flagged & t.isNotNull(), F.struct(t.alias("tick"), F.lit(False).alias("own")))
+        for t in tick_candidates(time_col, lookback_s, every_s)
+    ]
+    expanded = (
+        scored.filter(F.col("session_id").isNotNull())
+        .select("session_id", "fatigue_alert", "fatigue_delta", F.explode(F.array(own, *per_tick)).alias("e"))
+        .filter(F.col("e").isNotNull())
     )
-    expanded = scored.filter(F.col("session_id").isNotNull()).select(
-        "session_id", "fatigue_alert", "fatigue_delta", F.explode(entries).alias("e")
+    is_own = F.col("e.own")
+    grouped = expanded.groupBy("session_id", F.col("e.tick").alias("tick")).agg(
+        F.count_if(is_own).alias("rows"),
+        F.count_if(is_own & F.col("fatigue_alert")).alias("flagged"),
+        F.max(F.when(is_own, F.col("fatigue_delta"))).alias("max_delta"),
+        F.count_if(~is_own).alias("in_lookback"),
     )
-    primary = F.col("e.primary")
-    per_tick = expanded.groupBy("session_id", F.col("e.tick").alias("tick")).agg(
-        F.count_if(primary).alias("rows"),
-        F.count_if(primary & F.col("fatigue_alert")).alias("flagged"),
-        F.max(F.when(primary, F.col("fatigue_delta"))).alias("max_delta"),
-        F.count(F.lit(1)).alias("in_lookback"),
-    )
-    return per_tick.groupBy("session_id").agg(
+    return grouped.groupBy("session_id").agg(
         F.sum("rows").cast("bigint").alias("scored_points"),
         F.sum("flagged").cast("bigint").alias("flagged_points"),
         F.max("max_delta").alias("max_fatigue_delta"),

@@ -27,7 +27,8 @@ def _times(n: int, seed: int) -> list[int]:
 def test_tick_candidates_match_the_half_open_lookback(spark):
     us = _times(2000, 11)
     df = spark.createDataFrame([(u,) for u in us], "us bigint").withColumn("ts", F.timestamp_micros("us"))
-    got = {r.us: sorted(r.ticks) for r in df.select("us", fatigue.tick_candidates("ts").alias("ticks")).collect()}
+    ticks = F.array_compact(F.array(*fatigue.tick_candidates("ts")))
+    got = {r.us: sorted(r.ticks) for r in df.select("us", ticks.alias("ticks")).collect()}
     for u in us:
         want = [t for t in range(u - u % 10_000_000, u + 20_000_001, 10_000_000) if t - 15_000_000 <= u < t]
         assert got[u] == want, u
