@@ -14,7 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlytics.context import path_exists
+
 BATCH_COLUMN = "batch_id"
+# A keyed log writes a snapshot of its current view every this many batches, so that readers
+# never scan more than one snapshot plus the revisions written since.
+SNAPSHOT_EVERY = 50
 
 
 def write_batch(
@@ -98,3 +103,84 @@ def compact_revisions(
     newest = log.agg(F.max(BATCH_COLUMN)).first()[0]
     current = latest_snapshot_by_key(log, keys) if snapshot else latest_by_key(log, keys)
     write_batch(current, out_path, 0 if newest is None else int(newest))
+
+
+def _snapshot_root(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def latest_snapshot_id(spark: SparkSession, path: str, below: int | None = None) -> int | None:
+    """Batch id of the newest completed snapshot of a keyed log (before ``below``), if any."""
+    root = _snapshot_root(path)
+    if not path_exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    best = None
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(f"{BATCH_COLUMN}=")):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        batch = int(name.split("=", 1)[1])
+        if below is not None and batch >= below:
+            continue
+        best = batch if best is None or batch > best else best
+    return best
+
+
+def read_current(
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    schema: str | None = None,
+    below: int | None = None,
+) -> DataFrame:
+    """The newest revision of every key: the newest snapshot plus the revisions after it.
+
+    Only the batch partitions written since the snapshot are read (partition pruning on
+    ``batch_id``). ``below`` ignores batches from that id on (a batch that is being written
+    or retried). ``schema`` (DDL, including ``batch_id``) gives an empty frame before the
+    first batch lands.
+    """
+    log = None
+    if path_exists(spark, path):
+        try:
+            log = spark.read.parquet(path)
+        except Exception as exc:
+            # A log folder with no data file yet (its first batch is still being written).
+            if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+    if log is None:
+        if schema is None:
+            raise FileNotFoundError(path)
+        return latest_by_key(spark.createDataFrame([], schema), keys)
+    if below is not None:
+        log = log.filter(F.col(BATCH_COLUMN) < below)
+    snap = latest_snapshot_id(spark, path, below)
+    if snap is None:
+        return latest_by_key(log, keys)
+    snapshot = spark.read.parquet(f"{_snapshot_root(path)}/{BATCH_COLUMN}={snap}").withColumn(
+        BATCH_COLUMN, F.lit(snap).cast("bigint")
+    )
+    recent = log.filter(F.col(BATCH_COLUMN) > snap)
+    return latest_by_key(snapshot.unionByName(recent.select(*snapshot.columns)), keys)
+
+
+def upsert_keyed(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    batch_id: int,
+    keys: Sequence[str],
+    every: int = SNAPSHOT_EVERY,
+) -> None:
+    """Record a batch of changed keys, and every ``every`` batches a snapshot of the whole
+    current view (a retried batch rewrites the same snapshot)."""
+    upsert_revisions(df, path, batch_id)
+    if every and batch_id > 0 and batch_id % every == 0:
+        current = read_current(spark, path, keys, below=batch_id + 1)
+        snap_path = f"{_snapshot_root(path)}/{BATCH_COLUMN}={int(batch_id)}"
+        current.write.mode("overwrite").parquet(snap_path)
