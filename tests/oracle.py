@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import re
 
 import duckdb
 import numpy as np
@@ -70,15 +69,6 @@ def _sort_key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
-def spark_rows(df):
-    pdf = df.toPandas()
-    return pdf
-
-
-def duck_rows(con, sql: str) -> pd.DataFrame:
-    return con.execute(sql).fetchdf()
-
-
 def _close(a, b, rel=1e-6):
     if a is None or b is None:
         return a is None and b is None
@@ -108,7 +98,3 @@ def compare_frames(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, columns=None
             if len(problems) > 5:
                 break
     return problems
-
-
-def strip_sql_comments(sql: str) -> str:
-    return re.sub(r"--[^\n]*", "", sql)
