@@ -43,3 +43,49 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, sf0001):
     assert "ReadSchema: struct<session_id:string,heart_rate:int,cadence:int>" in plan
     clean = plan_of(JOBS["clean_points"](spark, sf0001))
     assert "PushedFilters: [IsNotNull(heart_rate), IsNotNull(latitude)" in clean
+
+
+def _nodes(node, out):
+    out.append(node)
+    if "QueryStage" in node.nodeName():
+        _nodes(node.plan(), out)
+        return out
+    children = node.children()
+    for i in range(children.size()):
+        _nodes(children.apply(i), out)
+    return out
+
+
+def test_hot_session_sends_at_most_n_rows_per_task_through_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from runlytics.operators import feeds
+
+    tasks, n = 8, 1000
+    # A made-up feed where one session holds nine tenths of 40,000 rows.
+    rows = spark.range(40000).select(
+        F.when(F.col("id") % 10 < 9, F.lit("hot"))
+        .otherwise(F.concat(F.lit("s"), (F.col("id") % 50).cast("string")))
+        .alias("session_id"),
+        F.format_string("2026-01-01T10:00:00.%06dZ", F.col("id").cast("int")).alias("timestamp"),
+        F.format_string("2026-01-01T10:00:00.%06d+00:00", F.col("id").cast("int")).alias(
+            "ingestion_timestamp"
+        ),
+        F.lit(1.0).alias("latitude"),
+        F.lit(1.0).alias("longitude"),
+        F.col("id").cast("double").alias("distance"),
+        F.lit(0.0).alias("elevation"),
+        F.lit(150).alias("heart_rate"),
+        F.lit(160).alias("cadence"),
+    ).repartition(tasks)
+    kept = feeds.keep_newest(rows, n)
+    assert len(kept.collect()) == n + 4000
+    plan = kept._jdf.queryExecution().executedPlan()
+    final = plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    written = [
+        node.metrics().apply("shuffleRecordsWritten").value()
+        for node in _nodes(final, [])
+        if node.nodeName() == "Exchange" and node.metrics().contains("shuffleRecordsWritten")
+    ]
+    # The shuffle into the window carries at most n rows of the hot session per task.
+    assert min(written) <= tasks * n + 4000 < 40000
