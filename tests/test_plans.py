@@ -89,3 +89,32 @@ def test_hot_session_sends_at_most_n_rows_per_task_through_the_shuffle(spark):
     ]
     # The shuffle into the window carries at most n rows of the hot session per task.
     assert min(written) <= tasks * n + 4000 < 40000
+
+
+def test_hot_session_is_pre_aggregated_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from runlytics.operators import summaries
+    from runlytics.operators.cleaning import with_event_time
+
+    tasks = 8
+    # A made-up point stream where one session holds nine tenths of 40,000 rows.
+    rows = spark.range(40000).select(
+        F.when(F.col("id") % 10 < 9, F.lit("hot"))
+        .otherwise(F.concat(F.lit("s"), (F.col("id") % 50).cast("string")))
+        .alias("session_id"),
+        F.format_string("2026-01-01T10:00:00.%06dZ", F.col("id").cast("int")).alias("timestamp"),
+        F.lit(150).alias("heart_rate"),
+        F.lit(160).alias("cadence"),
+    ).repartition(tasks)
+    summary = summaries.session_summary(with_event_time(rows))
+    assert len(summary.collect()) == 51
+    plan = summary._jdf.queryExecution().executedPlan()
+    final = plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    written = [
+        node.metrics().apply("shuffleRecordsWritten").value()
+        for node in _nodes(final, [])
+        if node.nodeName() == "Exchange" and node.metrics().contains("shuffleRecordsWritten")
+    ]
+    # One partial row per session and task, not one row per point.
+    assert min(written) <= tasks * 51
