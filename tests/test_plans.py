@@ -108,7 +108,8 @@ def test_hot_session_is_pre_aggregated_before_the_shuffle(spark):
         F.lit(160).alias("cadence"),
     ).repartition(tasks)
     summary = summaries.session_summary(with_event_time(rows))
-    assert len(summary.collect()) == 51
+    sessions = len(summary.collect())
+    assert sessions == 6
     plan = summary._jdf.queryExecution().executedPlan()
     final = plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
     written = [
@@ -117,4 +118,4 @@ def test_hot_session_is_pre_aggregated_before_the_shuffle(spark):
         if node.nodeName() == "Exchange" and node.metrics().contains("shuffleRecordsWritten")
     ]
     # One partial row per session and task, not one row per point.
-    assert min(written) <= tasks * 51
+    assert min(written) <= tasks * sessions
