@@ -119,3 +119,55 @@ def test_hot_session_is_pre_aggregated_before_the_shuffle(spark):
     ]
     # One partial row per session and task, not one row per point.
     assert min(written) <= tasks * sessions
+
+
+def test_asof_join_splits_a_hot_session_when_not_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    from runlytics.operators import environment as env
+    from runlytics.operators.cleaning import with_event_time
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # Made-up points: one session holds nine tenths of them, within one hour.
+        pts = spark.range(60000).select(
+            F.when(F.col("id") % 10 < 9, F.lit("hot"))
+            .otherwise(F.concat(F.lit("s"), (F.col("id") % 50).cast("string")))
+            .alias("session_id"),
+            F.format_string(
+                "2026-01-01T10:%02d:%02d.000000Z",
+                (F.col("id") / 1000 % 60).cast("int"),
+                (F.col("id") % 60).cast("int"),
+            ).alias("timestamp"),
+            F.lit(150).alias("heart_rate"),
+        ).repartition(8)
+        weather = spark.createDataFrame(
+            [("weather", "hot", "2026-01-01T10:00:00Z", 18.0, 60.0)],
+            "stream_type string, session_id string, timestamp string, temperature double, humidity double",
+        )
+        air = spark.createDataFrame(
+            [("airquality", "hot", "2026-01-01T10:05:00Z", 30.0)],
+            "stream_type string, session_id string, time string, aqi double",
+        )
+        out = env.with_environment_asof(with_event_time(pts), weather, air)
+        rows = out.groupBy("session_id").agg(F.count(F.lit(1)).alias("n"), F.max("temperature").alias("t"))
+        got = {r.session_id: (r.n, r.t) for r in rows.collect()}
+        assert got["hot"] == (54000, 18.0)
+        out.collect()
+        assert "SortMergeJoin(skew=true)" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
