@@ -57,8 +57,7 @@ def id_frequencies(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, total = piece_encoder(path), np.zeros(end_id + 1, np.int64)
         for batch in text_slices(batches):
-            ids, _ = encoder.encode(batch["text"])
-            seen = np.bincount(ids, minlength=len(total))
+            seen = encoder.frequencies(batch["text"], len(total))
             seen[: len(total)] += total
             seen[end_id] += len(batch)
             total = seen
