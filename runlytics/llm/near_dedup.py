@@ -9,6 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_64_intdigest
@@ -19,6 +20,7 @@ from .texts import WHITESPACE_WORDS, id_and_text, text_slices, words_of
 
 ROWS_PER_BAND = 5
 MISSED = 1e-5
+SHINGLES_AT_ONCE = 2_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -125,6 +127,60 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * common >= percent * union).select("a", "b")
 
 
+def _join_labels(rows: pa.Table, percent: int) -> pa.Table:
+    """Links between differently labelled rows of a bucket, as few as join all that are linked."""
+    reps, label, keys = (rows[c].to_numpy() for c in ("rep", "label", "key"))
+    sets = rows["shingles"].combine_chunks()
+    sizes = pc.list_value_length(sets).to_numpy()
+    stops = np.concatenate([[0], np.cumsum(sizes)])
+    owner = np.repeat(np.arange(len(reps)), sizes)
+    inside = _chain(np.stack([sets.flatten().to_numpy(), keys[owner]]).view(np.uint64), 2)[0]
+    order = np.argsort(inside, kind="stable")
+    fresh = np.concatenate([[True], np.diff(inside[order]) != 0])
+    first = np.append(np.flatnonzero(fresh), len(order))
+    group = np.empty(len(order), np.int64)
+    group[order] = np.cumsum(fresh) - 1
+    holders, times = owner[order], np.diff(first)
+
+    label, found = np.unique(label, return_inverse=True)[1], []
+    for row in range(len(reps)):
+        own = group[stops[row] : stops[row + 1]]
+        own = own[times[own] > 1]
+        count = times[own]
+        places = np.arange(count.sum()) + np.repeat(first[own] - np.cumsum(count) + count, count)
+        common = np.bincount(holders[places], minlength=len(reps))
+        close = np.flatnonzero(100 * common >= percent * (sizes + sizes[row] - common))
+        for other in close[label[close] != label[row]]:
+            if label[other] != label[row]:
+                label[label == label[other]] = label[row]
+                found.append((reps[row], reps[other]))
+    a, b = zip(*found, strict=True) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_between(rows: DataFrame, percent: int) -> DataFrame:
+    """Links between groups (``label``) that meet in a bucket (``key``), from whole sets.
+
+    Small buckets share a task. One with many shingles is cut into blocks, and each pair of its
+    blocks is a group of its own, so that a task holds about ``SHINGLES_AT_ONCE`` shingles.
+    """
+    rows = rows.select("key", "rep", "label", "shingles", F.size("shingles").cast("long").alias("n"))
+    total = rows.agg(F.sum("n")).first()[0] or 0
+    blocks = F.ceil(F.col("size") * 2 / SHINGLES_AT_ONCE)
+    cut = rows.groupBy("key").agg(F.sum("n").alias("size")).select("key", blocks.alias("blocks"))
+    own = F.pmod(F.xxhash64("rep"), F.col("blocks"))
+    pairs = (
+        rows.join(cut, "key")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumn("task", F.pmod("key", F.lit(1 + total * 2 // SHINGLES_AT_ONCE)))
+    )
+    return (
+        pairs.groupBy("task", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .applyInArrow(lambda table: _join_labels(table, percent), "a long, b long")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     words: int = 5,
@@ -136,10 +192,10 @@ def near_duplicates(
 
     Documents with equal shingle sets are represented by the one with the smallest id. Each
     representative is first compared with the smallest and the largest id of every signature
-    bucket it falls into, which links large groups of near copies with few comparisons. Only
-    members of a bucket that are still in different groups are then compared with each other,
-    so no link between two groups is lost, and no group is expanded into all its pairs. Every
-    link is confirmed on the whole shingle sets.
+    bucket it falls into, which links large groups of near copies with few comparisons. Buckets
+    whose members are still in different groups are then searched for links between these, so
+    no link between two groups is lost, and no group is expanded into all its pairs. Every link
+    is confirmed on the whole shingle sets.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     id that links reach) and ``kept`` (it is this document). Texts without words are linked
@@ -167,9 +223,7 @@ def near_duplicates(
     )
     split = labelled.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y"))
     apart = labelled.join(split.where("x < y").select("key"), "key")
-    left, right = apart.toDF("key", "a", "x"), apart.toDF("key", "b", "y")
-    second = left.join(right, "key").where("x != y and a < b").select("a", "b").distinct()
-    more = _confirmed(second.join(first, ["a", "b"], "left_anti"), sets, percent)
+    more = _links_between(apart.join(sets, apart["rep"] == sets["doc_id"]), percent)
 
     copies = members.where("doc_id != rep").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
     groups = connected_components(links.union(more).union(copies))
