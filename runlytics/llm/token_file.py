@@ -10,6 +10,7 @@ executor only costs its own tasks.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..context import scratch_path
 from .texts import id_and_text, text_slices
 from .tokens import piece_encoder
 
+PLACE = "doc_id long, part long, part_start long, n_tokens long"
+
 # Lengths of the four values that each control byte describes, and the bits a length keeps.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 KEPT_BITS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
@@ -46,25 +50,54 @@ def unpack_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     return values & KEPT_BITS[lengths]
 
 
-def _with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> Iterator[np.ndarray]:
-    for start, stop in zip(bounds[:-1], bounds[1:], strict=True):
-        yield np.append(ids[start:stop], np.uint32(end_id))
+def _tokenize(docs: DataFrame, path: str, end_id: int) -> DataFrame:
+    """The ids of each text with its place in the partition; two bytes each where ids allow it."""
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, part, start = piece_encoder(path), TaskContext.get().partitionId(), 0
+        largest = max(end_id, encoder.tokenizer.get_vocab_size() - 1)
+        width = "<u2" if largest < 1 << 16 else "<u4"
+        for batch in text_slices(batches):
+            ids, bounds = encoder.encode(batch["text"])
+            ids, end = ids.astype(width), np.array([end_id], width).tobytes()
+            texts = [ids[a:b].tobytes() + end for a, b in pairwise(bounds.tolist())]
+            sizes = np.diff(bounds) + 1
+            starts = start + np.cumsum(sizes) - sizes
+            start += int(sizes.sum())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch["doc_id"],
+                    pa.array(np.full(len(batch), part)),
+                    pa.array(starts),
+                    pa.array(sizes),
+                    pa.array(texts, pa.binary()),
+                ],
+                ["doc_id", "part", "part_start", "n_tokens", "ids"],
+            )
 
-def id_frequencies(docs: DataFrame, path: str, end_id: int) -> DataFrame:
-    """How often each token id occurs in all texts (``token_id``, ``n``), with end ids."""
+    return docs.mapInArrow(run, f"{PLACE}, ids binary")
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = piece_encoder(path), np.zeros(end_id + 1, np.int64)
-        for batch in text_slices(batches):
-            seen = encoder.frequencies(batch["text"], len(total))
-            seen[: len(total)] += total
-            seen[end_id] += len(batch)
-            total = seen
+
+def _ids(batch: pa.RecordBatch) -> list[np.ndarray]:
+    sizes, texts = batch["n_tokens"].to_pylist(), batch["ids"].to_pylist()
+    return [np.frombuffer(ids, f"<u{len(ids) // n}") for ids, n in zip(texts, sizes, strict=True)]
+
+
+def id_frequencies(tokenized: DataFrame) -> DataFrame:
+    """How often each token id occurs in all documents (``token_id``, ``n``)."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in _ids(batch):
+                seen = np.bincount(ids, minlength=len(total))
+                seen[: len(total)] += total
+                total = seen
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token_id", "n"])
 
-    return docs.mapInArrow(count, "token_id long, n long").groupBy("token_id").agg(F.sum("n").alias("n"))
+    counted = tokenized.select("n_tokens", "ids").mapInArrow(run, "token_id long, n long")
+    return counted.groupBy("token_id").agg(F.sum("n").alias("n"))
 
 
 def write_token_file(
@@ -79,10 +112,16 @@ def write_token_file(
 
     ``target/ids`` holds the documents in ascending id order (rows without an id first, equal
     ids by text) and ``target/ranks`` the token id behind each rank. ``end_id`` closes each
-    document. Null and empty texts hold the end id alone. Both folders must be new.
+    document. Null and empty texts hold the end id alone. Both folders must be new. Texts are
+    tokenized once; their plain ids wait in the session's shared folder until all are counted.
     """
     spark, docs = docs.sparkSession, id_and_text(docs, id_col, text_col)
-    counted = id_frequencies(docs, path, end_id).orderBy(F.desc("n"), "token_id")
+    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    plain = scratch_path(spark, "token-ids")
+    _tokenize(ordered, path, end_id).write.option("compression", "zstd").parquet(plain)
+    tokenized = spark.read.parquet(plain)
+
+    counted = id_frequencies(tokenized).orderBy(F.desc("n"), "token_id")
     token_ids = [row.token_id for row in counted.collect()]  # at most one for each vocabulary id
     spark.createDataFrame(
         list(enumerate(token_ids)), "rank long, token_id long"
@@ -92,35 +131,17 @@ def write_token_file(
     ranks = spark.sparkContext.broadcast(rank_of)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = piece_encoder(path), TaskContext.get().partitionId(), 0
-        for batch in text_slices(batches):
-            ids, bounds = encoder.encode(batch["text"])
-            packed = [pack_ranks(ranks.value[x]) for x in _with_end(ids, bounds, end_id)]
-            sizes = np.diff(bounds) + 1
-            starts = start + np.cumsum(sizes) - sizes
-            start += int(sizes.sum())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"],
-                    pa.array(np.full(len(batch), part)),
-                    pa.array(starts),
-                    pa.array(sizes),
-                    pa.array([control for control, _ in packed], pa.binary()),
-                    pa.array([data for _, data in packed], pa.binary()),
-                ],
-                ["doc_id", "part", "part_start", "n_tokens", "control", "data"],
+        for batch in batches:
+            packed = [pack_ranks(ranks.value[ids]) for ids in _ids(batch)]
+            control, data = zip(*packed, strict=True) if packed else ((), ())
+            yield (
+                batch.drop_columns("ids")
+                .append_column("control", pa.array(control, pa.binary()))
+                .append_column("data", pa.array(data, pa.binary()))
             )
 
-    (
-        docs.repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(
-            encode,
-            "doc_id long, part long, part_start long, n_tokens long, control binary, data binary",
-        )
-        .write.option("compression", "zstd")
-        .parquet(f"{target}/ids")
-    )
+    packed = tokenized.mapInArrow(encode, f"{PLACE}, control binary, data binary")
+    packed.write.option("compression", "zstd").parquet(f"{target}/ids")
 
 
 def read_token_file(spark: SparkSession, target: str) -> DataFrame:
@@ -146,6 +167,8 @@ def read_token_file(spark: SparkSession, target: str) -> DataFrame:
                 ["doc_id", "part", "part_start", "n_tokens", "ids"],
             )
 
+    # One row for each file that was written.
+    parts = F.broadcast(parts)
     decoded = rows.mapInArrow(
         decode, "doc_id long, part long, part_start long, n_tokens long, ids binary"
     )

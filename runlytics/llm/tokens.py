@@ -117,16 +117,6 @@ class PieceEncoder:
         where = np.arange(stops[-1]) + np.repeat(starts[codes] - stops[:-1], lengths)
         return table[where], np.concatenate([[0], stops[ends]])
 
-    def frequencies(self, texts: pa.StringArray, least: int) -> np.ndarray:
-        """How often each id occurs in all texts together; the result has ``least`` places or more."""
-        codes, pieces, _ = self.cut(texts)
-        encoded = self.encode_pieces(pieces.to_pylist())
-        ids = np.frombuffer(b"".join(encoded), "<u4")
-        times = np.repeat(np.bincount(codes, minlength=len(encoded)), [len(e) // 4 for e in encoded])
-        counts = np.zeros(max(least, int(ids.max(initial=0)) + 1), np.int64)
-        np.add.at(counts, ids, times)
-        return counts
-
 
 def _byte_symbols() -> dict[int, str]:
     """The characters that stand for bytes in byte-level vocabularies.
