@@ -18,6 +18,7 @@ ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}
 # replayed from payloads carry whole seconds and an explicit +00:00 offset.
 SUMMARY_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 POINT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'+00:00'"
+FRACTION_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,8 +37,12 @@ def summary_time_text(ts: Column | str) -> Column:
 
 
 def point_time_text(ts: Column | str) -> Column:
-    """Timestamp to the producer's ``yyyy-MM-ddTHH:mm:ss+00:00`` text (UTC, whole seconds)."""
-    return F.date_format(_col(ts), POINT_TIME_FORMAT)
+    """Timestamp to the producer's ``yyyy-MM-ddTHH:mm:ss+00:00`` text (UTC), with microseconds
+    where the time has a fraction of a second."""
+    whole = F.date_trunc("second", _col(ts)) == _col(ts)
+    return F.when(whole, F.date_format(_col(ts), POINT_TIME_FORMAT)).otherwise(
+        F.date_format(_col(ts), FRACTION_TIME_FORMAT)
+    )
 
 
 def utc_hour_start(ts: Column | str) -> Column:

@@ -119,16 +119,22 @@ def with_current_environment(points: DataFrame, state: DataFrame) -> DataFrame:
     return with_defaults(joined).select(*points.columns, *ENVIRONMENT_COLUMNS)
 
 
-def environment_timeline(weather_events: DataFrame, air_events: DataFrame) -> DataFrame:
-    """Per session, the environment in force from each reading time until the next.
+def environment_timeline(
+    weather_events: DataFrame, air_events: DataFrame, hours: DataFrame
+) -> DataFrame:
+    """Per session, the environment in force from each reading, and from the start of each of
+    ``hours`` (``session_id, hour``), until the next.
 
-    Returns ``session_id, from_ts, to_ts, temperature, humidity, aqi``; ``to_ts`` is null for
-    the last piece. Built from the readings only (about one per session and hour): one
-    aggregate per (session, time) over both topics, then a window per session.
+    Returns ``session_id, hour, from_ts, to_ts, temperature, humidity, aqi``; ``hour`` is the
+    hour of ``from_ts``, and ``to_ts`` is null for the last piece. An hour in ``hours`` is
+    covered by its own pieces alone, however far it lies from any other, so the number of
+    pieces follows the readings and the occupied hours, not the time between them.
     """
+    readings = _tagged_readings(weather_events, air_events)
     changes = (
-        _tagged_readings(weather_events, air_events)
-        .filter(F.col("w").isNotNull() | F.col("a").isNotNull())
+        readings.filter(F.col("w").isNotNull() | F.col("a").isNotNull())
+        .select("session_id", "ts", "w", "a")
+        .unionByName(hours.select("session_id", F.col("hour").alias("ts")), allowMissingColumns=True)
         .groupBy("session_id", "ts")
         .agg(
             F.max(F.struct("w.temperature", "w.humidity")).alias("w"),
@@ -148,6 +154,7 @@ def environment_timeline(weather_events: DataFrame, air_events: DataFrame) -> Da
         F.last("a", ignorenulls=True).over(upto).alias("a"),
     ).select(
         "session_id",
+        utc_hour_start("from_ts").alias("hour"),
         "from_ts",
         "to_ts",
         F.col("w.temperature").alias("temperature"),
@@ -156,32 +163,6 @@ def environment_timeline(weather_events: DataFrame, air_events: DataFrame) -> Da
     )
 
 
-def hourly_pieces(timeline: DataFrame, points: DataFrame, time_col: str = "ts") -> DataFrame:
-    """Cut timeline pieces at UTC hour boundaries, only across the hours that hold points.
-
-    The number of pieces is linear in the hours spanned by each session's points plus its
-    readings, independent of how many points a session has.
-    """
-    span = (
-        points.filter(F.col("session_id").isNotNull() & F.col(time_col).isNotNull())
-        .groupBy("session_id")
-        .agg(F.min(time_col).alias("p_min"), F.max(time_col).alias("p_max"))
-    )
-    one_us = F.expr("INTERVAL 0.000001 SECOND")
-    pieces = timeline.join(span, "session_id").filter(
-        (F.col("from_ts") <= F.col("p_max"))
-        & (F.col("to_ts").isNull() | (F.col("to_ts") > F.col("p_min")))
-    )
-    lo = F.greatest(F.col("from_ts"), F.col("p_min"))
-    hi = F.least(F.coalesce(F.col("to_ts") - one_us, F.col("p_max")), F.col("p_max"))
-    return pieces.withColumn(
-        "hour",
-        F.explode(
-            F.sequence(utc_hour_start(lo), utc_hour_start(hi), F.expr("INTERVAL 1 HOUR"))
-        ),
-    ).select("session_id", "hour", "from_ts", "to_ts", *ENVIRONMENT_COLUMNS)
-
-
 def with_environment_asof(
     points: DataFrame,
     weather_events: DataFrame,
@@ -193,7 +174,10 @@ def with_environment_asof(
 
     ``points`` must carry the parsed event time in ``time_col``.
     """
-    pieces = hourly_pieces(environment_timeline(weather_events, air_events), points, time_col)
+    hours = points.filter(F.col("session_id").isNotNull() & F.col(time_col).isNotNull()).select(
+        "session_id", utc_hour_start(time_col).alias("hour")
+    )
+    pieces = environment_timeline(weather_events, air_events, hours.distinct())
     p = points.withColumn("_hour", utc_hour_start(time_col)).alias("p")
     e = pieces.alias("e")
     cond = (

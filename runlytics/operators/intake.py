@@ -30,11 +30,8 @@ WEATHER_TOPIC = "weatherdata"
 AIR_TOPIC = "airquality"
 POINT_TOPIC = "running-live-data"
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for n in WIRE_BODY_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+_PARSE_SCHEMA = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in WIRE_BODY_FIELDS]))
+_NUMBER = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
 INGESTED_COLUMNS = [
     "received_at",
@@ -56,18 +53,16 @@ INGESTED_COLUMNS = [
 
 
 def decode_bodies(wire: DataFrame, body_col: str = "body") -> DataFrame:
-    """Parse each body once; adds the struct ``j`` and the flag ``is_object``."""
+    """Parse each body once; adds the struct ``j`` and the flag ``is_object``.
+
+    A body is read as the only element of an array, because the parser ignores text after a
+    bare object but not inside an array.
+    """
     body = F.col(body_col)
-    parsed = F.from_json(
-        body, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    )
-    decoded = wire.withColumn("j", parsed)
-    is_object = (
-        F.col("j").isNotNull()
-        & F.col(f"j.{_CORRUPT}").isNull()
-        & F.ltrim(body).startswith("{")
-    )
-    return decoded.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), _PARSE_SCHEMA)
+    whole = (F.size(parsed) == 1) & body.rlike(r"\}\s*$")
+    decoded = wire.withColumn("j", F.when(whole, F.get(parsed, F.lit(0))))
+    return decoded.withColumn("is_object", F.col("j").isNotNull())
 
 
 def topic_of(stream_type: Column, is_object: Column) -> Column:
@@ -89,7 +84,7 @@ def route_bodies(wire: DataFrame) -> DataFrame:
 
 def to_double(text: Column) -> Column:
     """JSON number or numeric text to double; other text gives null."""
-    return text.try_cast("double")
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def to_truncated_int(text: Column) -> Column:

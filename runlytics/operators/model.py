@@ -6,10 +6,9 @@ regressor with 30 trees of depth at most 6). The fatigue threshold is the holdou
 rounded half up to two decimals, stored beside the model so that the scorer can read it
 again for each batch.
 
-The split is a hash split: every row gets a hash of its seven values, and the rows whose
-hash lies below the 30% quantile of all hashes form the holdout. Identical rows share a
-hash and therefore a side, the same input always gives the same split whatever its
-partitioning, and the holdout share is within the quantile's small relative error of 30%.
+The split is a hash split: every row falls into one of 10,000 buckets by a hash of its seven
+values, and the first buckets that hold about 30% of the rows form the holdout. Identical rows
+share a side, and the same input always gives the same split whatever its partitioning.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from runlytics.context import path_exists
 from runlytics.schemas import FEATURE_COLUMNS, LABEL_COLUMN
 
 TRAINING_COLUMNS = FEATURE_COLUMNS + [LABEL_COLUMN]
@@ -32,10 +33,8 @@ SPLIT_SEED = 42
 NUM_TREES = 30
 MAX_DEPTH = 6
 FOREST_SEED = 42
-# Relative rank error of the split quantile.
-SPLIT_QUANTILE_ERROR = 1e-4
-# Hash values kept below 2**40 so that they are exact as doubles for the quantile.
-_HASH_RANGE = 1 << 40
+# Hash buckets of the split; its share is exact to about one bucket.
+SPLIT_BUCKETS = 10_000
 
 
 def training_rows(runs: DataFrame) -> DataFrame:
@@ -46,19 +45,26 @@ def training_rows(runs: DataFrame) -> DataFrame:
     return runs.filter(cond).select(*TRAINING_COLUMNS)
 
 
-def _row_hash(seed: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in TRAINING_COLUMNS]), F.lit(_HASH_RANGE))
+def _hash_bucket(seed: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in TRAINING_COLUMNS]), F.lit(SPLIT_BUCKETS))
 
 
 def split_rows(
     clean: DataFrame, holdout_share: float = HOLDOUT_SHARE, seed: int = SPLIT_SEED
 ) -> DataFrame:
-    """Tag every clean row ``train`` or ``holdout`` by a hash of its values."""
-    hashed = clean.withColumn("_h", _row_hash(seed).cast("double"))
-    quantiles = hashed.approxQuantile("_h", [holdout_share], SPLIT_QUANTILE_ERROR)
-    cut = quantiles[0] if quantiles else 0.0
-    subset = F.when(F.col("_h") <= F.lit(cut), F.lit("holdout")).otherwise(F.lit("train"))
-    return hashed.withColumn("subset", subset).drop("_h")
+    """Tag every clean row ``train`` or ``holdout`` by a hash of its values.
+
+    Rows are counted in a fixed number of hash buckets, and the holdout is the first buckets
+    that come closest to its share, so the split does not depend on partitioning.
+    """
+    hashed = clean.withColumn("_bucket", _hash_bucket(seed))
+    counts = np.zeros(SPLIT_BUCKETS + 1)
+    for row in hashed.groupBy("_bucket").count().collect():
+        counts[row["_bucket"] + 1] = row["count"]
+    before = np.cumsum(counts)
+    cut = int(np.abs(before - holdout_share * before[-1]).argmin())
+    subset = F.when(F.col("_bucket") < cut, F.lit("holdout")).otherwise(F.lit("train"))
+    return hashed.withColumn("subset", subset).drop("_bucket")
 
 
 def build_pipeline(
@@ -144,11 +150,8 @@ def save_model(model: PipelineModel, threshold: float, path: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel | None:
-    """Load a saved model; a missing or unreadable one gives None."""
-    try:
-        return PipelineModel.load(f"{path}/model")
-    except Exception:
-        return None
+    """Load a saved model; a missing one gives None, an unreadable one raises."""
+    return PipelineModel.load(f"{path}/model") if path_exists(spark, f"{path}/model") else None
 
 
 def load_threshold(spark: SparkSession, path: str, default: float) -> DataFrame:

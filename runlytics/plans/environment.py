@@ -31,10 +31,13 @@ def points_with_current_environment(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
-def asof_enriched_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean points with the environment last reported at or before their time, and ``ts``."""
+def asof_enriched_points(
+    spark: SparkSession, data_dir: str, points: DataFrame | None = None
+) -> DataFrame:
+    """Clean points (all, or those in ``points``) with the environment last reported at or
+    before their time, and ``ts``."""
     return env.with_environment_asof(
-        clean_points_with_time(spark, data_dir),
+        clean_points_with_time(spark, data_dir) if points is None else points,
         tables.weather_events(spark, data_dir),
         tables.air_events(spark, data_dir),
     )

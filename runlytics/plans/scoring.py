@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from runlytics.operators import fatigue, feeds
 from runlytics.operators import history as hist
 from runlytics.operators import model as m
-from runlytics.plans.environment import asof_enriched_points
+from runlytics.plans.environment import asof_enriched_points, clean_points_with_time
 from runlytics.plans.model import fatigue_model
 from runlytics.plans.summaries import session_summaries
 from runlytics.schemas import SCORED_COLUMNS
@@ -31,9 +31,17 @@ def score_points(enriched: DataFrame, model, threshold: float) -> DataFrame:
     return fatigue.score_fatigue(predicted)
 
 
-def scored_with_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_with_time(
+    spark: SparkSession, data_dir: str, points: DataFrame | None = None
+) -> DataFrame:
+    """Score all clean points, or only those in ``points``."""
     fitted = fatigue_model(spark, data_dir)
-    return score_points(asof_enriched_points(spark, data_dir), fitted.model, fitted.threshold)
+    enriched = asof_enriched_points(spark, data_dir, points)
+    return score_points(enriched, fitted.model, fitted.threshold)
+
+
+def _session_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_points_with_time(spark, data_dir).filter(F.col("session_id").isNotNull())
 
 
 def live_fatigue_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,15 +57,15 @@ def score_without_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's newest 1000 heart-rate and fatigue entries."""
-    scored = scored_with_time(spark, data_dir).filter(F.col("session_id").isNotNull())
-    return feeds.metrics_entries(feeds.keep_newest(scored, feeds.METRICS_FEED_SIZE))
+    newest = feeds.keep_newest(_session_points(spark, data_dir), feeds.METRICS_FEED_SIZE)
+    return feeds.metrics_entries(scored_with_time(spark, data_dir, newest))
 
 
 def heart_rate_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against expected heart rate: the first 500 metrics-feed entries, oldest first."""
-    scored = scored_with_time(spark, data_dir).filter(F.col("session_id").isNotNull())
-    kept = feeds.oldest_first_rank(feeds.keep_newest(scored, feeds.METRICS_FEED_SIZE))
-    return kept.filter(F.col("rank") <= feeds.HEART_RATE_PANEL_SIZE).select(
+    newest = feeds.keep_newest(_session_points(spark, data_dir), feeds.METRICS_FEED_SIZE)
+    shown = feeds.oldest_first_rank(newest).filter(F.col("rank") <= feeds.HEART_RATE_PANEL_SIZE)
+    return scored_with_time(spark, data_dir, shown).select(
         "session_id",
         F.col("rank").cast("int").alias("rank"),
         F.col("heart_rate").alias("hr"),
@@ -68,20 +76,8 @@ def heart_rate_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_alert_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's newest fatigue flag as the live label."""
-    scored = scored_with_time(spark, data_dir).filter(F.col("session_id").isNotNull())
-    latest = feeds.latest_by_arrival(
-        scored.select(
-            "session_id",
-            "ingestion_timestamp",
-            "timestamp",
-            "latitude",
-            "longitude",
-            "fatigue_delta",
-            "fatigue_threshold",
-            "fatigue_alert",
-        )
-    )
-    return latest.select(
+    latest = feeds.latest_by_arrival(_session_points(spark, data_dir))
+    return scored_with_time(spark, data_dir, latest).select(
         "session_id",
         "timestamp",
         "fatigue_delta",
@@ -101,7 +97,14 @@ def sustained_fatigue_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_status_at(spark: SparkSession, data_dir: str, now: str = ALERT_EVALUATION_TIME):
     """The sustained-fatigue alert rule for every session at one moment."""
-    return fatigue.alert_status(scored_with_time(spark, data_dir), hist.parse_instant(now))
+    moment, points = hist.parse_instant(now), _session_points(spark, data_dir)
+    end = F.lit(moment).cast("timestamp")
+    start = end - F.make_interval(secs=F.lit(fatigue.LOOKBACK_SECONDS))
+    recent = scored_with_time(spark, data_dir, points.filter((F.col("ts") >= start) & (F.col("ts") < end)))
+    # Sessions without a recent point count as well, with nothing flagged.
+    sessions = points.select("session_id").distinct()
+    rows = recent.select("session_id", "ts", "fatigue_alert").unionByName(sessions, allowMissingColumns=True)
+    return fatigue.alert_status(rows, moment)
 
 
 def fatigue_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
