@@ -1,7 +1,7 @@
 """Chat transcripts as training text with a loss mask, built from Spark expressions only.
 
 A conversation is written as ``<role>text</>`` blocks. Adjacent turns of one role share a block,
-in which ``<role+>`` starts each further turn. ``<``, ``>`` and ``&`` inside roles and texts are
+in which ``<role>>`` starts each further turn. ``<``, ``>`` and ``&`` inside roles and texts are
 escaped, so no text can imitate a marker and every transcript can be read back exactly.
 """
 
@@ -45,7 +45,7 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant") -> DataFrame
     def segments(this: Column, i: Column) -> Column:
         follows = (i > 0) & F.get("turns", i - 1)["role"].eqNullSafe(this["role"])
         role = escape(this["role"])
-        marker = F.when(follows, F.concat(F.lit("<"), role, F.lit("+>"))).otherwise(
+        marker = F.when(follows, F.concat(F.lit("<"), role, F.lit(">>"))).otherwise(
             F.concat(F.when(i > 0, "</>").otherwise(""), F.lit("<"), role, F.lit(">"))
         )
         return F.array(
@@ -74,9 +74,8 @@ def read_turns(text: Column) -> Column:
     parts = F.filter(F.split(text, "<"), lambda p: (p != "") & (p != "/>"))
 
     def turn(part: Column) -> Column:
-        role = F.regexp_replace(F.substring_index(part, ">", 1), r"\+$", "")
         return F.struct(
-            unescape(role).alias("role"),
+            unescape(F.substring_index(part, ">", 1)).alias("role"),
             unescape(F.substring_index(part, ">", -1)).alias("text"),
         )
 
