@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 700_000
 ENCODE_AT_ONCE = 2_000
 TRIED_WORDS = ["a", " a", "Word", " Größe", " мир", "日本語", " ǅungla"]
 SPACES = r"\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
