@@ -96,6 +96,19 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def model_dir(spark: SparkSession) -> str:
+    """The folder of saved models, which later applications find again.
+
+    It is named by ``spark.runlytics.models``, or lies below the configured
+    ``spark.checkpoint.dir``. A local session without either keeps models in its work folder.
+    """
+    named = spark.conf.get("spark.runlytics.models", None)
+    if named:
+        return named.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return f"{(configured or work_dir(spark)).rstrip('/')}/models"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the work folder for one run of one job."""
     return f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
@@ -127,6 +140,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _file_status(spark, path) is not None
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, so that a stream can watch it before its first file lands."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     status = _file_status(spark, path)
     return status is not None and status.isDirectory()

@@ -1,44 +1,66 @@
 """Expected-heart-rate model jobs: clean, split, train, calibrate and validate.
 
-Training saves the pipeline model (overwriting), the tagged split and the holdout CSV with a
-header into one folder under the session's work folder, and stores the threshold beside the
-model. Later jobs in the same application load that model once and reuse it.
+Training saves the pipeline model, the tagged split, the holdout CSV with a header and the
+threshold into one folder. The newest model replaces earlier ones for every later job, also in
+other applications, until the files of the training table change.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlytics.context import table_path, work_dir
+from runlytics.context import model_dir, path_exists, table_path
 from runlytics.operators import model as m
 from runlytics.sources import tables
 from runlytics.sources.sinks import write_holdout
 
 PREDICTION_REPORT_SIZE = 20
+FINISHED_SCHEMA = "path string, trained_at double"
 _LOADED: dict[tuple[str, str], m.FatigueModel] = {}
 
 
 def _model_folder(spark: SparkSession, data_dir: str) -> str:
-    return f"{work_dir(spark)}/models/fatigue-{m.model_key(table_path(data_dir, 'historical_runs'))}"
+    """Folder of the models trained on the present files of the training table."""
+    source = table_path(data_dir, "historical_runs")
+    file = F.xxhash64(*[f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")])
+    files = spark.read.parquet(source).agg(F.sum(file.cast("decimal(38,0)"))).first()[0]
+    return f"{model_dir(spark)}/fatigue-{m.model_key(f'{source}|{files}')}"
+
+
+def saved_model(spark: SparkSession, data_dir: str) -> m.FatigueModel | None:
+    """The newest model that any application trained on the training table as it is now."""
+    return _load(spark, _model_folder(spark, data_dir))
 
 
 def _load(spark: SparkSession, folder: str) -> m.FatigueModel | None:
-    model = m.load_model(spark, folder)
-    if model is None:
+    if not path_exists(spark, f"{folder}/finished"):
         return None
-    split = spark.read.parquet(f"{folder}/split")
-    threshold = m.load_threshold(spark, folder, None).first()["threshold"]
-    if threshold is None:
+    finished = spark.read.schema(FINISHED_SCHEMA).parquet(f"{folder}/finished")
+    path = finished.agg(F.max_by("path", "trained_at")).first()[0]
+    if path is None:
         return None
-    return m.FatigueModel(model=model, split=split, threshold=float(threshold), path=folder)
+    return m.FatigueModel(
+        model=m.load_model(spark, path),
+        split=spark.read.parquet(f"{path}/split"),
+        threshold=m.load_threshold(spark, path, None).first()["threshold"],
+        path=path,
+    )
 
 
 def train(spark: SparkSession, data_dir: str) -> m.FatigueModel:
-    """Train, calibrate and save the model from the training table of a data folder."""
-    folder = _model_folder(spark, data_dir)
+    """Train, calibrate and save the model from the training table of a data folder.
+
+    Each run has a folder of its own and is listed once it is complete, so applications that
+    still read an earlier model are not disturbed.
+    """
+    models = _model_folder(spark, data_dir)
+    folder = f"{models}/{uuid.uuid4().hex}"
     clean = m.training_rows(tables.historical_runs(spark, data_dir))
-    m.split_rows(clean).write.mode("overwrite").parquet(f"{folder}/split")
+    m.split_rows(clean).write.parquet(f"{folder}/split")
     split = spark.read.parquet(f"{folder}/split")
     train_rows = split.filter(F.col("subset") == "train").drop("subset")
     holdout = split.filter(F.col("subset") == "holdout").drop("subset")
@@ -49,15 +71,18 @@ def train(spark: SparkSession, data_dir: str) -> m.FatigueModel:
     )
     m.save_model(model, threshold, folder)
     write_holdout(holdout, f"{folder}/holdout_csv")
+    finished = spark.createDataFrame([(folder, time.time())], FINISHED_SCHEMA)
+    finished.write.mode("append").parquet(f"{models}/finished")
     return m.FatigueModel(model=model, split=split, threshold=threshold, path=folder)
 
 
 def fatigue_model(spark: SparkSession, data_dir: str, retrain: bool = False) -> m.FatigueModel:
     """The model for a data folder: loaded once per application, trained when missing."""
-    key = (spark.sparkContext.applicationId, table_path(data_dir, "historical_runs"))
+    folder = _model_folder(spark, data_dir)
+    key = (spark.sparkContext.applicationId, folder)
     if not retrain and key in _LOADED:
         return _LOADED[key]
-    fitted = None if retrain else _load(spark, _model_folder(spark, data_dir))
+    fitted = None if retrain else _load(spark, folder)
     if fitted is None:
         fitted = train(spark, data_dir)
     _LOADED[key] = fitted

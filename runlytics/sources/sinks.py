@@ -49,10 +49,6 @@ def upsert_revisions(df: DataFrame, path: str, batch_id: int) -> None:
     write_batch(df, path, batch_id)
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def latest_by_key(log: DataFrame, keys: Sequence[str], order: str = BATCH_COLUMN) -> DataFrame:
     """The newest revision of every key (one row per key)."""
     values = [c for c in log.columns if c not in keys and c != order]
@@ -60,13 +56,6 @@ def latest_by_key(log: DataFrame, keys: Sequence[str], order: str = BATCH_COLUMN
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def latest_snapshot_by_key(log: DataFrame, keys: Sequence[str], order: str = BATCH_COLUMN):
-    """All rows of the newest revision of every key (a feed keeps many rows per key)."""
-    newest = log.groupBy(*keys).agg(F.max(order).alias("_newest"))
-    joined = log.join(newest, list(keys), "inner")
-    return joined.filter(F.col(order) == F.col("_newest")).drop("_newest", order)
-
-
 def write_holdout(holdout: DataFrame, path: str) -> None:
     """Overwrite the validation set as CSV with a header."""
     holdout.write.mode("overwrite").option("header", True).csv(path)
@@ -87,22 +76,14 @@ def write_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
     )
 
 
-def compact_revisions(
-    spark: SparkSession,
-    path: str,
-    keys: Sequence[str],
-    out_path: str,
-    snapshot: bool = False,
-) -> None:
+def compact_revisions(spark: SparkSession, path: str, keys: Sequence[str], out_path: str) -> None:
     """Write the current view of a revision log as the first batch of a new log.
 
-    Readers then switch to ``out_path``; the old log stays in place until its owner removes
-    it. ``snapshot`` keeps all rows of each key's newest revision (feeds) instead of one.
+    Readers then switch to ``out_path``; the old log stays in place until its owner removes it.
     """
     log = spark.read.parquet(path)
     newest = log.agg(F.max(BATCH_COLUMN)).first()[0]
-    current = latest_snapshot_by_key(log, keys) if snapshot else latest_by_key(log, keys)
-    write_batch(current, out_path, 0 if newest is None else int(newest))
+    write_batch(latest_by_key(log, keys), out_path, 0 if newest is None else int(newest))
 
 
 def _snapshot_root(path: str) -> str:
@@ -131,14 +112,10 @@ def latest_snapshot_id(spark: SparkSession, path: str, below: int | None = None)
     return best
 
 
-def read_current(
-    spark: SparkSession,
-    path: str,
-    keys: Sequence[str],
-    schema: str | None = None,
-    below: int | None = None,
+def read_recent(
+    spark: SparkSession, path: str, schema: str | None = None, below: int | None = None
 ) -> DataFrame:
-    """The newest revision of every key: the newest snapshot plus the revisions after it.
+    """The newest snapshot of a log and the batches written after it, each row with its batch.
 
     Only the batch partitions written since the snapshot are read (partition pruning on
     ``batch_id``). ``below`` ignores batches from that id on (a batch that is being written
@@ -156,17 +133,39 @@ def read_current(
     if log is None:
         if schema is None:
             raise FileNotFoundError(path)
-        return latest_by_key(spark.createDataFrame([], schema), keys)
+        return spark.createDataFrame([], schema)
     if below is not None:
         log = log.filter(F.col(BATCH_COLUMN) < below)
     snap = latest_snapshot_id(spark, path, below)
     if snap is None:
-        return latest_by_key(log, keys)
+        return log
     snapshot = spark.read.parquet(f"{_snapshot_root(path)}/{BATCH_COLUMN}={snap}").withColumn(
         BATCH_COLUMN, F.lit(snap).cast("bigint")
     )
     recent = log.filter(F.col(BATCH_COLUMN) > snap)
-    return latest_by_key(snapshot.unionByName(recent.select(*snapshot.columns)), keys)
+    return snapshot.unionByName(recent.select(*snapshot.columns))
+
+
+def read_current(
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    schema: str | None = None,
+    below: int | None = None,
+) -> DataFrame:
+    """The newest revision of every key (arguments as in ``read_recent``)."""
+    return latest_by_key(read_recent(spark, path, schema, below), keys)
+
+
+def snapshot_due(batch_id: int, every: int = SNAPSHOT_EVERY) -> bool:
+    """Whether a log writes a snapshot with this batch."""
+    return every > 0 and batch_id > 0 and batch_id % every == 0
+
+
+def write_snapshot(current: DataFrame, path: str, batch_id: int) -> None:
+    """Store the view of a log up to a batch; a retried batch writes the same one again."""
+    target = f"{_snapshot_root(path)}/{BATCH_COLUMN}={int(batch_id)}"
+    current.write.mode("overwrite").parquet(target)
 
 
 def upsert_keyed(
@@ -180,7 +179,5 @@ def upsert_keyed(
     """Record a batch of changed keys, and every ``every`` batches a snapshot of the whole
     current view (a retried batch rewrites the same snapshot)."""
     upsert_revisions(df, path, batch_id)
-    if every and batch_id > 0 and batch_id % every == 0:
-        current = read_current(spark, path, keys, below=batch_id + 1)
-        snap_path = f"{_snapshot_root(path)}/{BATCH_COLUMN}={int(batch_id)}"
-        current.write.mode("overwrite").parquet(snap_path)
+    if snapshot_due(batch_id, every):
+        write_snapshot(read_current(spark, path, keys, below=batch_id + 1), path, batch_id)

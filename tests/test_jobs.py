@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,34 @@ def test_model_beats_the_mean_and_round_trips(spark, sf001, tmp_folder):
     assert stored == fitted.threshold == round(metrics.rmse + 1e-12, 2)
 
 
+def test_a_later_application_finds_the_model_until_the_data_change(spark, sf0001, tmp_folder):
+    import subprocess
+    import sys
+
+    data, models = os.path.join(tmp_folder, "data"), os.path.join(tmp_folder, "models")
+    runs = spark.read.parquet(os.path.join(sf0001, "historical_runs.parquet"))
+    runs.write.parquet(os.path.join(data, "historical_runs.parquet"))
+    spark.conf.set("spark.runlytics.models", models)
+    try:
+        assert model.saved_model(spark, data) is None
+        fitted = fatigue_model(spark, data)
+        code = (
+            "import sys; from pyspark.sql import SparkSession; from runlytics.plans.model import saved_model\n"
+            "build = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false')\n"
+            "spark = build.config('spark.runlytics.models', sys.argv[2]).getOrCreate()\n"
+            "found = saved_model(spark, sys.argv[1]); print(found.path, found.threshold)"
+        )
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        other = subprocess.run(
+            [sys.executable, "-c", code, data, models], cwd=root, capture_output=True, text=True, check=True
+        )
+        assert other.stdout.split() == [fitted.path, str(fitted.threshold)]
+        runs.limit(5).write.mode("append").parquet(os.path.join(data, "historical_runs.parquet"))
+        assert model.saved_model(spark, data) is None
+    finally:
+        spark.conf.unset("spark.runlytics.models")
+
+
 def test_missing_model_loads_as_none(spark, tmp_folder):
     assert m.load_model(spark, tmp_folder + "/nothing") is None
     assert m.load_threshold(spark, tmp_folder + "/nothing", 15.0).first()[0] == 15.0

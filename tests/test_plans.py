@@ -78,7 +78,7 @@ def test_hot_session_sends_at_most_n_rows_per_task_through_the_shuffle(spark):
         F.lit(150).alias("heart_rate"),
         F.lit(160).alias("cadence"),
     ).repartition(tasks)
-    kept = feeds.keep_newest(rows, n)
+    kept = feeds.keep_newest(rows, n, splits=2)
     assert len(kept.collect()) == n + 4000
     plan = kept._jdf.queryExecution().executedPlan()
     final = plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
@@ -87,8 +87,11 @@ def test_hot_session_sends_at_most_n_rows_per_task_through_the_shuffle(spark):
         for node in _nodes(final, [])
         if node.nodeName() == "Exchange" and node.metrics().contains("shuffleRecordsWritten")
     ]
-    # The shuffle into the window carries at most n rows of the hot session per task.
-    assert min(written) <= tasks * n + 4000 < 40000
+    # The first shuffle carries at most n rows of the hot session per task, and the one into
+    # its last task at most n per split, however many tasks there are.
+    last, first, _ = sorted(written)
+    assert first <= tasks * n + 4000 < 40000
+    assert last <= 2 * n + 4000
 
 
 def test_hot_session_is_pre_aggregated_before_the_shuffle(spark):
