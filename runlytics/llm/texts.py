@@ -36,7 +36,8 @@ def text_slices(
     """Cut batches into runs of rows that hold about ``limit`` bytes of text each.
 
     This bounds the memory of vectorised steps by the longest single text, whatever number of
-    rows Spark puts into a batch.
+    rows Spark puts into a batch. Memory that Arrow only keeps in reserve goes back to the system
+    after each batch, so workers that wait for their next task stay small.
     """
     for batch in batches:
         total = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
@@ -44,6 +45,7 @@ def text_slices(
         for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
             if start < stop:
                 yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
 
 
 def byte_values(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
