@@ -227,6 +227,9 @@ def test_session_names_count_per_place(spark):
         3: "corsa_sconosciuta_strava_1",
         4: "corsa_sconosciuta_strava_2",
     }
+    untimed = [(i, 0.0, 0.0, None) for i in (5 << 30, -7, 3 << 20, (3 << 20) + 1, 12)]
+    numbers = act.name_sessions(spark.createDataFrame(untimed, starts.schema), places).orderBy("n")
+    assert [r.activity_id for r in numbers.collect()] == sorted(i for i, *_ in untimed)
     counters = act.place_counters(act.name_sessions(starts, places))
     again = act.name_sessions(starts.filter("activity_id = 1"), places, counters).first()
     assert again.session_id == "corsa_catania_3"
