@@ -45,7 +45,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the passages of three or more lines that an earlier place holds."""
+    """All documents without the passages that an earlier place holds."""
     cleaned = remove_repeated_lines(_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "removed_lines")
 

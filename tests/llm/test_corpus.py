@@ -130,6 +130,23 @@ def test_repeated_lines_go_and_one_copy_stays(spark, odd):
     assert sorted(unchanged.collect(), key=str) == sorted(odd.collect(), key=str)
 
 
+def cleaned_texts(spark, texts):
+    return [r.text for r in remove_repeated_lines(documents(spark, enumerate(texts))).orderBy("doc_id").collect()]
+
+
+def test_repeated_passages_of_few_lines_go(spark):
+    rng = random.Random(13)
+    sentence = lambda n: " ".join(words(rng, n, 10**6)).capitalize() + "."
+    short, long, pair = "one line\nand one more", sentence(60), f"{sentence(30)}\n{sentence(30)}"
+    inner = " ".join(sentence(8) for _ in range(4))
+    own = [sentence(30) for _ in range(6)]
+    texts = [short, short, f"a\n{long}\nb", f"c\n{long}\nd", f"e\n{pair}\nf", f"g\n{pair}\nh"]
+    texts += [f"{own[0]} {inner} {own[1]}\ni", f"{own[2]} {inner} {own[3]}\nj", f"{own[4]} {inner}\nk", f"{inner} {own[5]}"]
+    expected = [short, "", texts[2], "c\nd", texts[4], "g\nh"]
+    expected += [texts[6], f"{own[2]} {own[3]}\nj", f"{own[4]} \nk", own[5]]
+    assert cleaned_texts(spark, texts) == expected
+
+
 def test_components(spark):
     rng = random.Random(3)
     edges = [(i, i + 1) for i in range(50)] + [(100, 100 + i) for i in range(40)] + [(7, 7)]
