@@ -147,6 +147,16 @@ def test_repeated_passages_of_few_lines_go(spark):
     assert cleaned_texts(spark, texts) == expected
 
 
+def test_blank_lines_do_not_make_a_passage(spark):
+    texts = [
+        "First\n\nIntroduction\n\nown text",
+        "Second\n\nIntroduction\n\nother text",
+        "p1\np2\np3",
+        "\n\nThird\n\np1\n\n\np2\n\np3\n\nend\n",
+    ]
+    assert cleaned_texts(spark, texts) == [*texts[:3], "\n\nThird\n\n\nend\n"]
+
+
 def test_components(spark):
     rng = random.Random(3)
     edges = [(i, i + 1) for i in range(50)] + [(100, 100 + i) for i in range(40)] + [(7, 7)]
