@@ -13,13 +13,15 @@ from .texts import id_and_text, text_slices
 
 # Elements without content, and elements whose content a browser does not show.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("head script style template noscript iframe object audio video canvas svg datalist".split())
+UNSEEN = set("head title script style template noscript iframe object audio video canvas svg datalist".split())
 # Blocks set apart by an empty line, and blocks that only start a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = SPACED | set(
     "address article aside body caption dd details dialog div dt fieldset figcaption footer form header "
     "legend li main nav section summary tbody tfoot thead tr td th".split()
 )
+# What may stand in a head. Anything else ends it, as authors may omit its end tag.
+HEAD_CONTENT = set("title meta link base style script noscript template".split())
 # A start tag ends open elements of these kinds, up to the nearest element of the second kind.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -62,7 +64,13 @@ class TreeBuilder(HTMLParser):
             if self.open[depth].tag in within:
                 return
 
+    def _end_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_CONTENT:
+            self._end_head()
         if tag in BLOCKS:
             self._close({"p"}, BLOCKS - {"p"})
         if tag in IMPLIED_ENDS:
@@ -79,6 +87,8 @@ class TreeBuilder(HTMLParser):
             self._close({tag}, {"table"} if tag in {"li", "p", "div"} else set())
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         self.open[-1].children.append(data)
 
 

@@ -280,6 +280,12 @@ def test_visible_text_layout():
     assert visible_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_a_head_ends_where_the_page_content_starts():
+    assert visible_text("<html><head><title>T</title><h1>News</h1><p>Text") == "News\n\nText"
+    assert visible_text("<head>\n<meta charset=utf-8><style>p{}</style>\nText<p>more</head>") == "Text\n\nmore"
+    assert visible_text("<title>T</title><p>Text") == "Text"
+
+
 def test_quality_is_learnt_from_other_documents(spark, odd):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
