@@ -13,7 +13,7 @@ from .texts import id_and_text, text_slices
 
 # Elements without content, and elements whose content a browser does not show.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("head title script style template noscript iframe object audio video canvas svg datalist".split())
+UNSEEN = set("head title script style template noscript iframe object audio video canvas datalist".split())
 # Blocks set apart by an empty line, and blocks that only start a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = SPACED | set(
@@ -22,6 +22,9 @@ BLOCKS = SPACED | set(
 )
 # What may stand in a head. Anything else ends it, as authors may omit its end tag.
 HEAD_CONTENT = set("title meta link base style script noscript template".split())
+# Elements of a drawing that are not drawn themselves, and HTML elements that end an open drawing.
+UNDRAWN = set("title desc defs metadata symbol clippath mask marker pattern".split())
+ENDS_DRAWING = BLOCKS | set("b big br code em embed i img s small span strong strike sub sup tt u var".split())
 # A start tag ends open elements of these kinds, up to the nearest element of the second kind.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -36,16 +39,20 @@ IMPLIED_ENDS = {
     "option": ({"option"}, {"select"}),
     "body": ({"head"}, {"html"}),
 }
+P_BOUNDS = (BLOCKS | {"foreignobject"}) - {"p"}
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Element:
-    """An element with its children: texts and further elements."""
+    """An element with its children: texts and further elements.
 
-    __slots__ = ("children", "tag", "visible")
+    ``svg`` is "drawing" inside an SVG drawing, "label" inside one of its texts, and else empty.
+    """
+
+    __slots__ = ("children", "svg", "tag", "visible")
 
-    def __init__(self, tag: str, visible: bool = True):
-        self.tag, self.visible, self.children = tag, visible, []
+    def __init__(self, tag: str, visible: bool = True, svg: str = ""):
+        self.tag, self.visible, self.svg, self.children = tag, visible, svg, []
 
 
 class TreeBuilder(HTMLParser):
@@ -71,13 +78,22 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD_CONTENT:
             self._end_head()
+        if self.open[-1].svg and tag in ENDS_DRAWING:
+            self._close({"svg"}, {"foreignobject"})
         if tag in BLOCKS:
-            self._close({"p"}, BLOCKS - {"p"})
+            self._close({"p"}, P_BOUNDS)
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
         given = dict(attrs)
         visible = tag not in UNSEEN and "hidden" not in given and not HIDING_STYLE.search(given.get("style") or "")
-        element = Element(tag, visible)
+        svg = self.open[-1].svg
+        if svg:
+            visible = visible and tag not in UNDRAWN and given.get("display") != "none"
+            if tag == "tspan" and given.keys() & {"x", "y"}:  # placed apart from the text before it
+                self.open[-1].children.append(" ")
+        if tag in {"svg", "text", "foreignobject"} and (svg or tag == "svg"):
+            svg = {"svg": "drawing", "text": "label", "foreignobject": ""}[tag]
+        element = Element(tag, visible, svg)
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -89,7 +105,8 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip():
             self._end_head()
-        self.open[-1].children.append(data)
+        if self.open[-1].svg != "drawing":
+            self.open[-1].children.append(data)
 
 
 class Layout:
@@ -141,7 +158,8 @@ def visible_text(html: str) -> str:
     """Render the visible text of a page.
 
     Blocks start new lines, paragraphs and headings are set apart by an empty line, list items
-    carry a bullet or their number, and the cells of a table are aligned in columns. Broken
+    carry a bullet or their number, and the cells of a table are aligned in columns. Each label of
+    an SVG drawing has a line of its own. Broken
     markup never fails: open elements end where HTML implies it, or with the page.
     """
     builder = TreeBuilder()
@@ -170,7 +188,7 @@ def visible_text(html: str) -> str:
             else:
                 text = flows.pop().text()
                 tables[-1][-1].append(text)
-        elif tag in BLOCKS:
+        elif tag in BLOCKS or (tag == "text" and node.svg):
             nested = tag in {"ul", "ol"} and len(lists) > ending
             flow.end_line(tag in SPACED and not nested)
         if tag in {"ul", "ol"}:

@@ -286,6 +286,17 @@ def test_a_head_ends_where_the_page_content_starts():
     assert visible_text("<title>T</title><p>Text") == "Text"
 
 
+def test_labels_of_drawings_are_visible():
+    svg = (
+        "<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><style>no</style><g>no<rect/>"
+        "<text x=1>Sales<tspan x=1 dy=9>2020</tspan></text><text>Costs <tspan>up</tspan></text></g></svg>"
+    )
+    assert visible_text(f"<p>See {svg} here<p>end") == "See\nSales 2020\nCosts up\nhere\n\nend"
+    assert visible_text("<p>An <svg><path d=''/></svg> icon") == "An icon"
+    assert visible_text("<svg><path><p>Left open") == "Left open"
+    assert visible_text("<svg><foreignObject><p>In</p></foreignObject><text>Out</text></svg>") == "In\n\nOut"
+
+
 def test_quality_is_learnt_from_other_documents(spark, odd):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
