@@ -14,6 +14,8 @@ from .line_dedup import remove_repeated_lines
 from .near_dedup import near_duplicates
 from .packing import pack_documents
 from .quality import fit_quality, score_quality
+from .search import search_documents
+from .sequence_dedup import remove_repeated_sequences
 from .token_counts import count_tokens
 from .token_file import read_token_file, write_token_file
 from .tokens import tokenizer_path
@@ -121,3 +123,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def unrepeated_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier sequence of 20, and what stays."""
+    cleaned = remove_repeated_sequences(_table(spark, data_dir, "documents"), size=20)
+    return cleaned.select(
+        "doc_id",
+        "n_words",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"]).alias("n_removed"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their terms."""
+    documents, benchmark = (_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return search_documents(documents, benchmark, k=20)

@@ -56,14 +56,17 @@ def byte_values(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return values[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def byte_map(separators: bytes) -> np.ndarray:
-    """A lookup table over bytes that lower-cases A-Z and turns ``separators`` into spaces."""
-    table = np.frombuffer(bytes(range(256)).lower(), np.uint8).copy()
+def byte_map(separators: bytes, keep_case: bool = False) -> np.ndarray:
+    """A lookup table over bytes that turns ``separators`` into spaces and lower-cases A-Z,
+    unless ``keep_case`` is set."""
+    values = bytes(range(256))
+    table = np.frombuffer(values if keep_case else values.lower(), np.uint8).copy()
     table[np.frombuffer(separators, np.uint8)] = ord(" ")
     return table
 
 
 WHITESPACE_WORDS = byte_map(b"\t\n\v\f\r ")
+CASED_WORDS = byte_map(b"\t\n\v\f\r ", keep_case=True)
 ALPHANUMERIC_WORDS = byte_map(
     bytes(b for b in range(128) if not chr(b).isalnum())
 )
