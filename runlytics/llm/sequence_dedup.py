@@ -65,11 +65,14 @@ class _Windows:
         if len(self.starts):
             lowest = self.starts + sliding_window_view(runs, width).argmin(1)[self.starts]
         long = np.flatnonzero(sizes >= size)
-        ends = self.bounds[long], self.bounds[long + 1] - self.length
-        self.edges = np.unique(np.concatenate([lowest, *ends]))
-        self.main = np.searchsorted(self.edges, lowest)
-        self.before = np.searchsorted(self.edges, self.starts, "right") - 1
-        self.after = np.searchsorted(self.edges + self.length, self.starts + size)
+        chosen = np.zeros(len(self.codes) + 1, np.int64)
+        for where in (lowest, self.bounds[long], self.bounds[long + 1] - self.length):
+            chosen[where] = 1
+        self.edges = np.flatnonzero(chosen)
+        earlier = np.cumsum(chosen) - chosen
+        self.main = earlier[lowest]
+        self.before = (earlier + chosen)[self.starts] - 1
+        self.after = earlier[self.starts + size - self.length]
 
     def places(self, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The document and the position, unique among texts that share an id, of some words."""
