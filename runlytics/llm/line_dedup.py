@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..context import materialize, scratch_path
+
 KEY = ["hash_a", "hash_b"]
 WHITESPACE = " \t\n\x0b\f\r"
 # Where a line with visible text starts. Blank lines belong to the line before them.
@@ -102,8 +104,10 @@ def remove_repeated_lines(
 
     Passages overlap, so a longer repeated one goes as a whole, and the first occurrence of
     each, by document id and position, is what later ones are measured against. A removed
-    line therefore always has an earlier copy that stays. Only repeated passages are joined back,
-    and their first occurrence is found by an aggregate that combines inside each task.
+    line therefore always has an earlier copy that stays. Passages are hashed once, into a table in
+    the work folder. Only repeated ones are joined back, and their first occurrence is found
+    beforehand by an aggregate that combines inside each task, so Spark can split the join where
+    one passage fills a large part of it.
 
     Returns the columns of ``docs`` with the shortened text, and ``removed_lines``, the number of
     lines that went as a whole or in part. Null texts stay as they are. Rows with equal id and
@@ -117,10 +121,13 @@ def remove_repeated_lines(
         F.xxhash64(text_col).alias("copy"),
         F.col(text_col).alias("text"),
     )
-    passages = _passages(rows, window)
+    hashed = scratch_path(docs.sparkSession, "passages")
+    _passages(rows, window).write.parquet(hashed)
+    passages = docs.sparkSession.read.parquet(hashed)
     place = F.struct("doc_id", "copy", "pos")
     repeated = passages.groupBy(*KEY).agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    later = passages.join(repeated.where("n > 1"), KEY).where(~place.eqNullSafe(F.col("first")))
+    repeated = materialize(repeated.where("n > 1").drop("n"))
+    later = passages.join(repeated, KEY).where(~place.eqNullSafe(F.col("first")))
     covered = later.groupBy("doc_id", "copy").agg(
         F.collect_set(F.sequence("pos", F.col("pos") + F.col("size") - 1)).alias("runs")
     )
@@ -130,6 +137,8 @@ def remove_repeated_lines(
     text, hit = F.col(f"row.`{text_col}`"), F.col("removed").isNotNull()
     rest = F.when(hit, _remaining(text))
     shortened = F.when(hit, F.left("rest", F.length("rest") - 1)).otherwise(text)
+    # A generator hands its result on. As a plain column, Spark would copy it to each place of use.
+    once = F.inline(F.array(F.struct(rest.alias("rest"))))
     columns = [(shortened if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in names]
     lost = F.size(F.array_distinct(F.transform("removed", lambda p: F.get("line_of", p))))
     return (
@@ -144,6 +153,6 @@ def remove_repeated_lines(
             F.array_except("removed", F.transform("removed", lambda p: p + 1)).alias("firsts"),
             F.array_except("removed", F.transform("removed", lambda p: p - 1)).alias("lasts"),
         )
-        .select("row", "removed", rest.alias("rest"), F.when(hit, lost).otherwise(0).alias("removed_lines"))
+        .select("row", "removed", F.when(hit, lost).otherwise(0).alias("removed_lines"), once)
         .select(*columns, "removed_lines")
     )
