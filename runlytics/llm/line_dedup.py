@@ -11,12 +11,14 @@ KEY = ["hash_a", "hash_b"]
 WHITESPACE = " \t\n\x0b\f\r"
 # Where a line with visible text starts. Blank lines belong to the line before them.
 LINE_START = r"(?<=\n)(?=[^\S\n]*+\S)"
-# Where a sentence starts: a quick look at the characters before, then at the whole sentence end.
-# Words of one or two letters before the stop are taken for abbreviations.
-SENTENCE_START = (
-    r"(?<![^\s。！？])(?<![\w,;:]\s)(?=[^\s」』”’）])"
-    r"(?<=[\p{L}\p{N}]{3}[.!?][\"'”’)\]]{0,2}\s{1,2}|[。！？])"
+# Where a sentence ends, with the spaces after it. Words of one or two letters before the stop are
+# taken for abbreviations. The pattern starts with the stop itself, so that most characters are
+# passed over at once.
+SENTENCE_END = (
+    r"[.!?。！？](?:(?<=[。！？])|(?<=[\p{L}\p{N}]{3}[.!?])[\"'”’)\]]{0,2}\s{1,2})(?=[^\s」』”’）])"
 )
+# Marks where sentences part. Inside a line, a visible character never follows a line break.
+MARK = "\n#"
 # More than 50 words. Chinese and Japanese characters count as words, as no spaces part them.
 LONG = r"\A(?>\s*+(?>[!-〿가-힣]++|\S)){51}"
 
@@ -30,7 +32,9 @@ def _lines(text: Column) -> Column:
     body = F.concat(F.regexp_replace(text, r"\A\s*\n", ""), F.lit("\n"))
     return F.transform(
         F.split(body, LINE_START),
-        lambda line: F.when(_is_long(line), F.split(line, SENTENCE_START)).otherwise(F.array(line)),
+        lambda line: F.when(
+            _is_long(line), F.split(F.regexp_replace(line, SENTENCE_END, f"$0{MARK}"), MARK)
+        ).otherwise(F.array(line)),
     )
 
 

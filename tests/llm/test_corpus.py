@@ -130,6 +130,24 @@ def test_repeated_lines_go_and_one_copy_stays(spark, odd):
     assert sorted(unchanged.collect(), key=str) == sorted(odd.collect(), key=str)
 
 
+def test_repeated_lines_match_a_direct_search(spark):
+    rng = random.Random(17)
+    lines = [" ".join(words(rng, rng.randrange(1, 9))) for _ in range(25)]
+    texts = ["\n".join(rng.choices(lines, k=rng.randrange(1, 12))) for _ in range(300)]
+    texts += rng.choices(texts, k=60)
+    seen, expected = set(), []
+    for text in texts:
+        own = text.split("\n")
+        size, gone = min(3, len(own)), set()
+        for start in range(len(own) - size + 1):
+            passage = tuple(own[start : start + size])
+            if passage in seen:
+                gone.update(range(start, start + size))
+            seen.add(passage)
+        expected.append("\n".join(line for i, line in enumerate(own) if i not in gone))
+    assert cleaned_texts(spark, texts) == expected
+
+
 def cleaned_texts(spark, texts):
     return [r.text for r in remove_repeated_lines(documents(spark, enumerate(texts))).orderBy("doc_id").collect()]
 
