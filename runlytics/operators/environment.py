@@ -193,6 +193,59 @@ def with_environment_asof(
     return with_defaults(joined)
 
 
+def reading_timelines(weather_events: DataFrame, air_events: DataFrame) -> DataFrame:
+    """Every usable reading of each session, as one array of weather (``w``) and one of air (``a``).
+
+    Repeated readings count once. A session gets a row also without any usable reading.
+    """
+    return _tagged_readings(weather_events, air_events).groupBy("session_id").agg(
+        F.collect_set("w").alias("w"), F.collect_set("a").alias("a")
+    )
+
+
+def merge_timelines(timelines: DataFrame) -> DataFrame:
+    """One row per session from several with parts of its readings."""
+    return timelines.groupBy("session_id").agg(
+        *[F.array_distinct(F.flatten(F.collect_list(kind))).alias(kind) for kind in ("w", "a")]
+    )
+
+
+def current_of_timelines(timelines: DataFrame) -> DataFrame:
+    """The latest weather and air reading of each timeline; ties as in ``latest_environment``."""
+    w, a = F.array_max("w"), F.array_max("a")
+    return timelines.select(
+        "session_id",
+        w["temperature"].alias("temperature"),
+        w["humidity"].alias("humidity"),
+        w["ts"].alias("weather_time"),
+        truncate_to_int(a["aqi_value"]).alias("aqi"),
+        a["ts"].alias("air_time"),
+    )
+
+
+def with_environment_from_timelines(
+    points: DataFrame, timelines: DataFrame, time_col: str = "ts"
+) -> DataFrame:
+    """Attach to every point the readings in force at its own time, as ``with_environment_asof``
+    does, from timelines that are already at hand.
+
+    A session has about one reading an hour, so each point looks through a short array.
+    """
+    lines = timelines.select(F.col("session_id").alias("_session"), "w", "a")
+    at = lambda kind: F.array_max(F.filter(kind, lambda r: r["ts"] <= F.col(time_col)))
+    joined = (
+        points.join(lines, F.col("session_id") == F.col("_session"), "left")
+        .withColumns({"_w": at("w"), "_a": at("a")})
+        .select(
+            *points.columns,
+            F.col("_w.temperature").alias("temperature"),
+            F.col("_w.humidity").alias("humidity"),
+            truncate_to_int(F.col("_a.aqi_value")).alias("aqi"),
+        )
+    )
+    return with_defaults(joined)
+
+
 def _array_hours(arrays: list[Column]) -> Column:
     """Hour indexes 0..23 that exist in any of the arrays (empty when all are null/empty)."""
     sizes = [F.coalesce(F.size(a), F.lit(0)) for a in arrays]

@@ -57,15 +57,14 @@ def tick_window_offset(lookback_s: int = LOOKBACK_SECONDS, every_s: int = TICK_S
     return (every_s - lookback_s % every_s) % every_s
 
 
-def sustained_ticks(
+def tick_counts(
     flagged: DataFrame,
     keys: Sequence[str] = ("session_id",),
     time_col: str = "ts",
     lookback_s: int = LOOKBACK_SECONDS,
     every_s: int = TICK_SECONDS,
-    limit: int = ALERT_LIMIT,
 ) -> DataFrame:
-    """Ticks at which a key had more than ``limit`` flagged points in the lookback.
+    """How many flagged points of a key lie in the lookback of each tick (ticks with any).
 
     The lookback of tick τ is a ``lookback_s``-long window ending at τ; windows slide by
     ``every_s``, so Spark expands each point into its candidate ticks and aggregates with a
@@ -78,9 +77,28 @@ def sustained_ticks(
     counted = flagged.groupBy(*keys, window.alias("w")).agg(
         F.count(F.lit(1)).alias("flagged_count")
     )
-    return counted.filter(F.col("flagged_count") > limit).select(
-        *keys, F.col("w.end").alias("tick"), "flagged_count"
-    )
+    return counted.select(*keys, F.col("w.end").alias("tick"), "flagged_count")
+
+
+def sustained_ticks(
+    flagged: DataFrame,
+    keys: Sequence[str] = ("session_id",),
+    time_col: str = "ts",
+    lookback_s: int = LOOKBACK_SECONDS,
+    every_s: int = TICK_SECONDS,
+    limit: int = ALERT_LIMIT,
+) -> DataFrame:
+    """Ticks at which a key had more than ``limit`` flagged points in the lookback."""
+    counts = tick_counts(flagged, keys, time_col, lookback_s, every_s)
+    return counts.filter(F.col("flagged_count") > limit)
+
+
+def notifications(ticks: DataFrame) -> DataFrame:
+    """One critical notification per tick at which any session fires, naming all that do."""
+    return ticks.groupBy(F.col("tick").alias("sent_at")).agg(
+        F.array_sort(F.collect_set("session_id")).alias("sessions"),
+        F.sum("flagged_count").alias("flagged_count"),
+    ).withColumn("severity", F.lit(ALERT_SEVERITY))
 
 
 def flagged_points(scored: DataFrame, time_col: str = "ts") -> DataFrame:

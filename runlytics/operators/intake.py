@@ -5,13 +5,13 @@ The intake receives one JSON body per event. A body is routed by its ``stream_ty
 else, including a missing tag or a body that is not a JSON object, to the point topic.
 
 Point bodies use short names (``lat``, ``lon``, ``ele``, ``time``, ``hr``, ``cad``,
-``dist``), weather bodies may use ``temp`` and ``hum``; long names always fill their own
-column. Values arrive as JSON numbers or numeric text; heart rate, cadence and AQI truncate
-toward zero and anything else reads as null.
+``dist``), weather bodies may use ``time``, ``temp`` and ``hum``. A short name that is present
+counts before the long one, also with a null value. Other types rename nothing, so an air reading
+keeps its ``time``. Values arrive as JSON numbers or numeric text; heart rate, cadence and AQI
+truncate toward zero and anything else reads as null.
 
-Bodies are parsed once per row with ``from_json`` against a fixed all-text schema; malformed
-text lands in the corrupt-record column, which is how non-objects are told apart and
-quarantined.
+Bodies are parsed once per row with ``from_json`` against a fixed all-text schema. Bodies that are
+not one JSON object are told apart there and quarantined.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ INGESTED_COLUMNS = [
     "stream_type",
     "session_id",
     "timestamp",
+    "time",
     "ingestion_timestamp",
     "latitude",
     "longitude",
@@ -50,17 +51,24 @@ INGESTED_COLUMNS = [
     "humidity",
     "aqi",
 ]
+# The types of the routed rows, as topics carry them in JSON.
+ROUTED_FIELDS = (
+    "stream_type string, session_id string, timestamp string, time string, ingestion_timestamp string, "
+    "latitude double, longitude double, elevation double, heart_rate int, cadence int, distance double, "
+    "temperature double, humidity double, aqi int"
+)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_bodies(wire: DataFrame, body_col: str = "body") -> DataFrame:
     """Parse each body once; adds the struct ``j`` and the flag ``is_object``.
 
-    A body is read as the only element of an array, because the parser ignores text after a
-    bare object but not inside an array.
+    A body is read as the first of two array elements. Text after its object then either breaks
+    the array or changes the number of elements, while the parser ignores text after a bare object.
     """
     body = F.col(body_col)
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), _PARSE_SCHEMA)
-    whole = (F.size(parsed) == 1) & body.rlike(r"\}\s*$")
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), _PARSE_SCHEMA, _STRICT)
+    whole = (F.size(parsed) == 2) & body.rlike(r"\}\s*$")
     decoded = wire.withColumn("j", F.when(whole, F.get(parsed, F.lit(0))))
     return decoded.withColumn("is_object", F.col("j").isNotNull())
 
@@ -92,7 +100,7 @@ def to_truncated_int(text: Column) -> Column:
     return to_double(text).try_cast("int")
 
 
-def normalize_events(decoded: DataFrame) -> DataFrame:
+def normalize_events(decoded: DataFrame, body_col: str = "body") -> DataFrame:
     """Typed, renamed rows of the JSON-object bodies, each with its topic."""
     def j(name: str) -> Column:
         return F.col(f"j.{name}")
@@ -100,10 +108,11 @@ def normalize_events(decoded: DataFrame) -> DataFrame:
     st = j("stream_type")
     is_point = st == POINT_TYPE
     is_weather = st == WEATHER_TYPE
-    is_air = st == AIR_TYPE
 
     def renamed(short: str, long: str, when: Column) -> Column:
-        return F.when(when, F.coalesce(j(short), j(long))).otherwise(j(long))
+        # Only a body with a long name and no value under the short one is searched for its keys.
+        is_null = j(long).isNotNull() & F.array_contains(F.json_object_keys(body_col), short)
+        return F.when(when & (j(short).isNotNull() | is_null), j(short)).otherwise(j(long))
 
     objects = decoded.filter(F.col("is_object"))
     return objects.select(
@@ -111,7 +120,8 @@ def normalize_events(decoded: DataFrame) -> DataFrame:
         topic_of(st, F.lit(True)).alias("topic"),
         st.alias("stream_type"),
         j("session_id").alias("session_id"),
-        renamed("time", "timestamp", is_point | is_weather | is_air).alias("timestamp"),
+        renamed("time", "timestamp", is_point | is_weather).alias("timestamp"),
+        F.when(is_point | is_weather, None).otherwise(j("time")).alias("time"),
         j("ingestion_timestamp").alias("ingestion_timestamp"),
         to_double(renamed("lat", "latitude", is_point)).alias("latitude"),
         to_double(renamed("lon", "longitude", is_point)).alias("longitude"),
@@ -151,12 +161,27 @@ def points_from_ingested(ingested: DataFrame) -> DataFrame:
 
 
 def topic_messages(ingested: DataFrame) -> DataFrame:
-    """Each routed row as a JSON message with its topic, ready for a topic sink."""
+    """Each routed row as a JSON message with its topic and arrival time, for a topic sink."""
     payload = [c for c in INGESTED_COLUMNS if c not in ("topic", "received_at")]
     return ingested.select(
         "topic",
         F.col("session_id").alias("key"),
         F.to_json(F.struct(*payload)).alias("value"),
+        "received_at",
+    )
+
+
+def weather_from_ingested(ingested: DataFrame) -> DataFrame:
+    """Rows of the weather topic in the decoded weather layout."""
+    return ingested.filter(F.col("topic") == WEATHER_TOPIC).select(
+        "stream_type", "session_id", "timestamp", "temperature", "humidity"
+    )
+
+
+def air_from_ingested(ingested: DataFrame) -> DataFrame:
+    """Rows of the air topic in the decoded air layout."""
+    return ingested.filter(F.col("topic") == AIR_TOPIC).select(
+        "stream_type", "session_id", "time", F.col("aqi").cast("double").alias("aqi")
     )
 
 

@@ -76,4 +76,9 @@ JOBS = {
     "efficiency_window_stream": streams.efficiency_window_stream,
     "late_window_updates": streams.late_window_updates,
     "start_all_streams": streams.start_all_streams,
+    "scoring_stream_history": streams.scoring_stream_history,
+    "fatigue_notifications": streams.fatigue_notifications,
+    "intake_stream": streams.intake_stream,
+    "intake_fatigue_scoring": streams.intake_fatigue_scoring,
+    "replay_to_intake": activities.replay_to_intake,
 }

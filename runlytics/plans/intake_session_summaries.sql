@@ -3,7 +3,7 @@ WITH o AS (
   SELECT body FROM wire_events
   WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
 ), v AS (
-  SELECT json_extract_string(body, '$.stream_type') AS st,
+  SELECT body, json_extract_string(body, '$.stream_type') AS st,
          json_extract_string(body, '$.session_id') AS session_id,
          json_extract_string(body, '$.time') AS s_time, json_extract_string(body, '$.timestamp') AS l_time,
          json_extract_string(body, '$.hr') AS s_hr, json_extract_string(body, '$.heart_rate') AS l_hr,
@@ -11,9 +11,9 @@ WITH o AS (
   FROM o
 ), p AS (
   SELECT session_id,
-         try_cast(trunc(try_cast(CASE WHEN st = 'strava' THEN coalesce(s_hr, l_hr) ELSE l_hr END AS DOUBLE)) AS INTEGER) AS heart_rate,
-         try_cast(trunc(try_cast(CASE WHEN st = 'strava' THEN coalesce(s_cad, l_cad) ELSE l_cad END AS DOUBLE)) AS INTEGER) AS cadence,
-         CASE WHEN st = 'strava' THEN coalesce(s_time, l_time) ELSE l_time END AS t
+         try_cast(trunc(try_cast(CASE WHEN st = 'strava' AND json_exists(body, '$.hr') THEN s_hr ELSE l_hr END AS DOUBLE)) AS INTEGER) AS heart_rate,
+         try_cast(trunc(try_cast(CASE WHEN st = 'strava' AND json_exists(body, '$.cad') THEN s_cad ELSE l_cad END AS DOUBLE)) AS INTEGER) AS cadence,
+         CASE WHEN st = 'strava' AND json_exists(body, '$.time') THEN s_time ELSE l_time END AS t
   FROM v WHERE st IS DISTINCT FROM 'weather' AND st IS DISTINCT FROM 'airquality'
 ), q AS (
   SELECT session_id, heart_rate, cadence,

@@ -176,12 +176,3 @@ SUMMARY_COLUMNS = [
     "session_status",
     "document_id",
 ]
-
-# What the alert rule reads of a scored point.
-ALERT_POINT_SCHEMA = T.StructType(
-    [
-        T.StructField("session_id", T.StringType()),
-        T.StructField("timestamp", T.StringType()),
-        T.StructField("fatigue_alert", T.BooleanType()),
-    ]
-)

@@ -9,12 +9,13 @@ current table is the newest revision of each key, read with one partial aggregat
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from runlytics.context import path_exists
+from runlytics.context import make_folder, path_exists
 
 BATCH_COLUMN = "batch_id"
 # A keyed log writes a snapshot of its current view every this many batches, so that readers
@@ -35,6 +36,18 @@ def write_batch(
     )
 
 
+def write_once(spark: SparkSession, records: str, batch_id: int, write: Callable[[], None]) -> None:
+    """Run ``write`` unless an earlier attempt at the batch has finished it.
+
+    The record is made after the write. Only a stop between the two repeats a write, which is
+    harmless for tables written by batch id.
+    """
+    record = f"{records}/{BATCH_COLUMN}={int(batch_id)}"
+    if not path_exists(spark, record):
+        write()
+        make_folder(spark, record)
+
+
 def append_history(scored: DataFrame, path: str, batch_id: int, time_col: str = "ts") -> None:
     """Append scored points to the history store, partitioned by UTC event date.
 
@@ -66,6 +79,18 @@ def write_topics(messages: DataFrame, path: str, batch_id: int) -> None:
     write_batch(messages, path, batch_id, partition_by=("topic",))
 
 
+def post_in_order(readings: DataFrame, points: DataFrame, path: str) -> None:
+    """Write JSON bodies (``session_id``, ``event_time``, ``body``) as text files, hour by hour.
+
+    Within each hour of a session, its readings stand before its points. Bodies without a time
+    come last.
+    """
+    hour = F.date_trunc("hour", "event_time").asc_nulls_last()
+    both = readings.withColumn("kind", F.lit(0)).unionByName(points.withColumn("kind", F.lit(1)))
+    ordered = both.orderBy(hour, "session_id", "kind", "event_time")
+    ordered.select("body").write.text(path)
+
+
 def write_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
     """Publish routed messages (``topic``, ``key``, ``value``) to Kafka topics."""
     (
@@ -113,7 +138,7 @@ def latest_snapshot_id(spark: SparkSession, path: str, below: int | None = None)
 
 
 def read_recent(
-    spark: SparkSession, path: str, schema: str | None = None, below: int | None = None
+    spark: SparkSession, path: str, schema: str | T.StructType | None = None, below: int | None = None
 ) -> DataFrame:
     """The newest snapshot of a log and the batches written after it, each row with its batch.
 
@@ -150,7 +175,7 @@ def read_current(
     spark: SparkSession,
     path: str,
     keys: Sequence[str],
-    schema: str | None = None,
+    schema: str | T.StructType | None = None,
     below: int | None = None,
 ) -> DataFrame:
     """The newest revision of every key (arguments as in ``read_recent``)."""
@@ -180,4 +205,5 @@ def upsert_keyed(
     current view (a retried batch rewrites the same snapshot)."""
     upsert_revisions(df, path, batch_id)
     if snapshot_due(batch_id, every):
-        write_snapshot(read_current(spark, path, keys, below=batch_id + 1), path, batch_id)
+        schema = T.StructType([*df.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+        write_snapshot(read_current(spark, path, keys, schema, below=batch_id + 1), path, batch_id)

@@ -51,6 +51,14 @@ def activities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "activities")
 
 
+def activity_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "activity_days")
+
+
+def athlete_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "athlete_runs")
+
+
 def activity_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "activity_streams")
 

@@ -35,7 +35,7 @@ def main(argv=None) -> int:
         sources = jobs.PipelineSources.from_intake_output(spark, args.topics)
     fitted = saved_model(spark, args.training) if args.training else None
     model, folder = (fitted.model, fitted.path) if fitted else (None, None)
-    jobs.run_until_any_ends(jobs.start_live(sources, jobs.StreamPaths(args.root), model, folder))
+    jobs.run_until_any_ends(jobs.start_pipeline(sources, jobs.StreamPaths(args.root), model, folder))
     return 0
 
 

@@ -149,6 +149,7 @@ def test_intake_casts_and_routes(spark):
         '{"stream_type": "Weather", "temperature": 1.0}',
         '{"stream_type": "other", "lat": 1.0, "latitude": 2.0}',
         '{"lat": 1.0}',
+        '{"stream_type": "strava", "hr": null, "heart_rate": 150, "cadence": 80}',
         '{"stream_type": "strava", "lat": 37.',
         "",
     ]
@@ -159,17 +160,18 @@ def test_intake_casts_and_routes(spark):
     assert routed == [
         "running-live-data", "running-live-data", "airquality", "weatherdata",
         "running-live-data", "running-live-data", "running-live-data",
-        "running-live-data", "running-live-data",
+        "running-live-data", "running-live-data", "running-live-data",
     ]
     rows = intake.ingest(wire).collect()
-    assert len(rows) == 7
+    assert len(rows) == 8
     assert (rows[0].heart_rate, rows[0].cadence, rows[0].latitude, rows[0].timestamp) == (150, 171, 37.5, "t1")
     assert rows[1].heart_rate is None
-    assert (rows[2].aqi, rows[2].timestamp) == (42, "t2")
+    assert (rows[2].aqi, rows[2].timestamp, rows[2].time) == (42, None, "t2")
     assert (rows[3].temperature, rows[3].humidity, rows[3].timestamp) == (19.5, 60.0, "t3")
     assert rows[4].temperature == 1.0
     assert rows[5].latitude == 2.0
     assert rows[6].latitude is None
+    assert (rows[7].heart_rate, rows[7].cadence) == (None, 80)
     bad = intake.quarantine(intake.decode_bodies(wire)).collect()
     assert [r.body for r in bad] == ['{"stream_type": "strava", "lat": 37.', ""]
 

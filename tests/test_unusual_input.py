@@ -34,6 +34,10 @@ def test_far_off_times_need_no_pieces_between_them(spark):
         ('{"hr": 1} more', False),
         ('{"hr": 1}, {"hr": 2}', False),
         ('{"hr": 1}]', False),
+        ('{"stream_type":"weather"}] {}', False),
+        ('{"hr": 1}, {}', False),
+        ("{'hr': 1}", False),
+        ('{"hr": NaN}', False),
         ("[1]", False),
         ("", False),
         (None, False),
