@@ -9,6 +9,7 @@ models and streaming checkpoints live under the folder that the cluster names in
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -135,6 +136,14 @@ def _file_status(spark: SparkSession, path: str):
     return fs.getFileStatus(hpath) if fs.exists(hpath) else None
 
 
+def files_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when files are added to a table folder, removed or written again."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return re.sub(r"access_time=\d+", "", jvm.org.apache.commons.lang3.ArrayUtils.toString(files))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system the cluster can reach."""
     return _file_status(spark, path) is not None

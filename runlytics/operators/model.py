@@ -67,6 +67,21 @@ def split_rows(
     return hashed.withColumn("subset", subset).drop("_bucket")
 
 
+def hold_out_keys(
+    rows: DataFrame, key: str, holdout_share: float = HOLDOUT_SHARE, seed: int = SPLIT_SEED
+) -> DataFrame:
+    """Tag all rows of a key together as ``train`` or ``holdout``, by a hash of the key.
+
+    About ``holdout_share`` of the keys are held out, the same ones on every run. With two keys or
+    more, both sides have some; a single key is for training.
+    """
+    hashed = F.xxhash64(F.lit(seed), key)
+    low, high = rows.agg(*[F.coalesce(f(hashed), F.lit(0)) for f in (F.min, F.max)]).first()
+    cut = max(int((holdout_share - 0.5) * 2**64), low)
+    held_out = (hashed <= cut) & (hashed < high)
+    return rows.withColumn("subset", F.when(held_out, "holdout").otherwise("train"))
+
+
 def build_pipeline(
     num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = FOREST_SEED
 ) -> Pipeline:
@@ -108,6 +123,26 @@ def regression_metrics(predicted: DataFrame, label: str = LABEL_COLUMN) -> DataF
     )
 
 
+def runner_thresholds(split: DataFrame, model: PipelineModel, default: float) -> DataFrame:
+    """Each athlete's fatigue threshold: the model's error on the athlete's runs it has not seen.
+
+    ``split`` holds ``athlete_id``, ``run_id`` and ``subset`` next to the training columns. Athletes
+    without held-out rows get the default.
+    """
+    held_out = F.col("subset") == "holdout"
+    counts = split.groupBy("athlete_id").agg(
+        F.count_distinct("run_id").alias("runs"),
+        F.count("*").alias("clean_rows"),
+        F.count_if(held_out).alias("holdout_rows"),
+    )
+    error = F.col(LABEL_COLUMN) - F.col("prediction")
+    errors = predict(split.filter(held_out), model).groupBy("athlete_id").agg(
+        F.sqrt(F.avg(error * error)).alias("rmse")
+    )
+    threshold = F.coalesce(calibrated_threshold(F.col("rmse")), F.lit(default))
+    return counts.join(errors, "athlete_id", "left").withColumn("threshold", threshold)
+
+
 def calibrated_threshold(rmse: F.Column) -> F.Column:
     """The fatigue threshold: RMSE rounded half up to two decimals."""
     return F.round(rmse, 2)

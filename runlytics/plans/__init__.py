@@ -61,6 +61,8 @@ JOBS = {
     "validate_fatigue_model": model.validate_fatigue_model,
     "feature_importances": model.feature_importances,
     "prediction_report": model.prediction_report,
+    "runner_fatigue_thresholds": model.runner_fatigue_thresholds,
+    "retrain_on_recorded_runs": model.retrain_on_recorded_runs,
     "score_without_model": scoring.score_without_model,
     "live_fatigue_scoring": scoring.live_fatigue_scoring,
     "metrics_feed": scoring.metrics_feed,

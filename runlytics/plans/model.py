@@ -10,25 +10,31 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from runlytics.context import model_dir, path_exists, table_path
+from runlytics.context import files_version, model_dir, path_exists, table_path
 from runlytics.operators import model as m
+from runlytics.operators.fatigue import DEFAULT_THRESHOLD
+from runlytics.plans.environment import environment_asof_points
 from runlytics.sources import tables
 from runlytics.sources.sinks import write_holdout
 
 PREDICTION_REPORT_SIZE = 20
 FINISHED_SCHEMA = "path string, trained_at double"
+RUNNER_SCHEMA = (
+    "athlete_id bigint, runs bigint, clean_rows bigint, holdout_rows bigint, rmse double, threshold double"
+)
+COMPARISON_SCHEMA = (
+    "model string, train_rows bigint, holdout_rows bigint, rmse double, mae double, r2 double, kept boolean"
+)
 _LOADED: dict[tuple[str, str], m.FatigueModel] = {}
 
 
-def _model_folder(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the models trained on the present files of the training table."""
-    source = table_path(data_dir, "historical_runs")
-    file = F.xxhash64(*[f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")])
-    files = spark.read.parquet(source).agg(F.sum(file.cast("decimal(38,0)"))).first()[0]
-    return f"{model_dir(spark)}/fatigue-{m.model_key(f'{source}|{files}')}"
+def _model_folder(spark: SparkSession, data_dir: str, table: str = "historical_runs") -> str:
+    """Folder of the models trained on the present files of a training table."""
+    source = table_path(data_dir, table)
+    return f"{model_dir(spark)}/fatigue-{m.model_key(f'{source}|{files_version(spark, source)}')}"
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> m.FatigueModel | None:
@@ -36,10 +42,17 @@ def saved_model(spark: SparkSession, data_dir: str) -> m.FatigueModel | None:
     return _load(spark, _model_folder(spark, data_dir))
 
 
-def _load(spark: SparkSession, folder: str) -> m.FatigueModel | None:
-    if not path_exists(spark, f"{folder}/finished"):
+def live_model(spark: SparkSession, data_dir: str) -> m.FatigueModel | None:
+    """The model that the live pipeline uses: the one last kept by a retraining, or else the
+    newest one trained."""
+    folder = _model_folder(spark, data_dir)
+    return _load(spark, folder, "kept") or _load(spark, folder)
+
+
+def _load(spark: SparkSession, folder: str, listing: str = "finished") -> m.FatigueModel | None:
+    if not path_exists(spark, f"{folder}/{listing}"):
         return None
-    finished = spark.read.schema(FINISHED_SCHEMA).parquet(f"{folder}/finished")
+    finished = spark.read.schema(FINISHED_SCHEMA).parquet(f"{folder}/{listing}")
     path = finished.agg(F.max_by("path", "trained_at")).first()[0]
     if path is None:
         return None
@@ -51,6 +64,26 @@ def _load(spark: SparkSession, folder: str) -> m.FatigueModel | None:
     )
 
 
+def _list(spark: SparkSession, folder: str, path: str, listing: str = "finished") -> None:
+    """List a complete model folder, from where later applications find it."""
+    row = spark.createDataFrame([(path, time.time())], FINISHED_SCHEMA)
+    row.write.mode("append").parquet(f"{folder}/{listing}")
+
+
+def _fit_and_save(
+    spark: SparkSession, split: DataFrame, folder: str
+) -> tuple[m.FatigueModel, Row]:
+    """Write a tagged split, train on one side of it, calibrate on the other, and save all."""
+    split.write.parquet(f"{folder}/split")
+    split = spark.read.parquet(f"{folder}/split")
+    model = m.build_pipeline().fit(split.filter(F.col("subset") == "train"))
+    metrics = m.regression_metrics(m.predict(split.filter(F.col("subset") == "holdout"), model))
+    found = metrics.withColumn("threshold", m.calibrated_threshold(F.col("rmse"))).first()
+    threshold = DEFAULT_THRESHOLD if found["threshold"] is None else found["threshold"]
+    m.save_model(model, threshold, folder)
+    return m.FatigueModel(model=model, split=split, threshold=threshold, path=folder), found
+
+
 def train(spark: SparkSession, data_dir: str) -> m.FatigueModel:
     """Train, calibrate and save the model from the training table of a data folder.
 
@@ -60,20 +93,10 @@ def train(spark: SparkSession, data_dir: str) -> m.FatigueModel:
     models = _model_folder(spark, data_dir)
     folder = f"{models}/{uuid.uuid4().hex}"
     clean = m.training_rows(tables.historical_runs(spark, data_dir))
-    m.split_rows(clean).write.parquet(f"{folder}/split")
-    split = spark.read.parquet(f"{folder}/split")
-    train_rows = split.filter(F.col("subset") == "train").drop("subset")
-    holdout = split.filter(F.col("subset") == "holdout").drop("subset")
-    model = m.build_pipeline().fit(train_rows)
-    metrics = m.regression_metrics(m.predict(holdout, model)).first()
-    threshold = float(
-        spark.range(1).select(m.calibrated_threshold(F.lit(metrics["rmse"]))).first()[0]
-    )
-    m.save_model(model, threshold, folder)
-    write_holdout(holdout, f"{folder}/holdout_csv")
-    finished = spark.createDataFrame([(folder, time.time())], FINISHED_SCHEMA)
-    finished.write.mode("append").parquet(f"{models}/finished")
-    return m.FatigueModel(model=model, split=split, threshold=threshold, path=folder)
+    fitted, _ = _fit_and_save(spark, m.split_rows(clean), folder)
+    write_holdout(fitted.holdout, f"{folder}/holdout_csv")
+    _list(spark, models, folder)
+    return fitted
 
 
 def fatigue_model(spark: SparkSession, data_dir: str, retrain: bool = False) -> m.FatigueModel:
@@ -125,7 +148,7 @@ def train_fatigue_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def fatigue_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calibrated threshold stored beside the model (15.0 without a model)."""
     fitted = fatigue_model(spark, data_dir)
-    return m.load_threshold(spark, fitted.path, 15.0)
+    return m.load_threshold(spark, fitted.path, DEFAULT_THRESHOLD)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,3 +178,40 @@ def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
         m.LABEL_COLUMN,
         F.round("prediction", 2).alias("predicted_heart_rate"),
     )
+
+
+def runner_fatigue_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fatigue threshold for every runner, from the error of one common model on whole runs that
+    it has never seen. The model and the thresholds are saved side by side."""
+    folder = f"{_model_folder(spark, data_dir, 'athlete_runs')}/{uuid.uuid4().hex}"
+    columns = ["athlete_id", "run_id", *m.TRAINING_COLUMNS]
+    clean = tables.athlete_runs(spark, data_dir).select(*columns).dropna()
+    if clean.isEmpty():
+        return spark.createDataFrame([], RUNNER_SCHEMA)
+    fitted, _ = _fit_and_save(spark, m.hold_out_keys(clean, "run_id"), folder)
+    thresholds = m.runner_thresholds(fitted.split, fitted.model, DEFAULT_THRESHOLD)
+    thresholds.write.parquet(f"{folder}/runner_thresholds")
+    return spark.read.parquet(f"{folder}/runner_thresholds")
+
+
+def retrain_on_recorded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a new model on the recorded points, compare it with the present one on sessions that
+    neither has seen, and keep the better one for the live pipeline."""
+    models = _model_folder(spark, data_dir)
+    folder = f"{models}/{uuid.uuid4().hex}"
+    present = fatigue_model(spark, data_dir)
+    recorded = environment_asof_points(spark, data_dir).filter(F.col("session_id").isNotNull())
+    recorded = recorded.select("session_id", *m.TRAINING_COLUMNS)
+    if recorded.isEmpty():
+        raise ValueError("there are no recorded sessions to train on")
+    fitted, new = _fit_and_save(spark, m.hold_out_keys(recorded, "session_id"), folder)
+    old = m.regression_metrics(m.predict(fitted.holdout, present.model)).first()
+    better = new["rmse"] is not None and new["rmse"] < old["rmse"]
+    _list(spark, models, fitted.path if better else present.path, "kept")
+    rows = [
+        (name, model.train.count(), found["rows"], found["rmse"], found["mae"], found["r2"], kept)
+        for name, model, found, kept in (
+            ("historical", present, old, not better), ("recorded", fitted, new, better)
+        )
+    ]
+    return spark.createDataFrame(rows, COMPARISON_SCHEMA)

@@ -4,8 +4,8 @@
     python -m runlytics.streaming ROOT --topics PATH [--training DATA_DIR]
 
 ``ROOT`` keeps the checkpoints and tables, so a later start resumes there. Topics come from
-Kafka, or from the folder that the intake query writes. The model is the newest one trained on
-``DATA_DIR``; without one, the expected heart rate is the observed one and nothing is flagged.
+Kafka, or from the folder that the intake query writes. The model is the one kept by the last
+retraining on ``DATA_DIR``, or else the newest one trained there; without one, the expected heart rate is the observed one and nothing is flagged.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from runlytics.context import STREAMING_CONF, configure
-from runlytics.plans.model import saved_model
+from runlytics.plans.model import live_model
 from runlytics.streaming import jobs
 
 
@@ -33,7 +33,7 @@ def main(argv=None) -> int:
         sources = jobs.PipelineSources.from_kafka(spark, args.brokers)
     else:
         sources = jobs.PipelineSources.from_intake_output(spark, args.topics)
-    fitted = saved_model(spark, args.training) if args.training else None
+    fitted = live_model(spark, args.training) if args.training else None
     model, folder = (fitted.model, fitted.path) if fitted else (None, None)
     jobs.run_until_any_ends(jobs.start_pipeline(sources, jobs.StreamPaths(args.root), model, folder))
     return 0
