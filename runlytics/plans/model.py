@@ -33,7 +33,10 @@ _LOADED: dict[tuple[str, str], m.FatigueModel] = {}
 
 def _model_folder(spark: SparkSession, data_dir: str, table: str = "historical_runs") -> str:
     """Folder of the models trained on the present files of a training table."""
-    source = table_path(data_dir, table)
+    return _folder_for(spark, table_path(data_dir, table))
+
+
+def _folder_for(spark: SparkSession, source: str) -> str:
     return f"{model_dir(spark)}/fatigue-{m.model_key(f'{source}|{files_version(spark, source)}')}"
 
 
@@ -85,18 +88,44 @@ def _fit_and_save(
 
 
 def train(spark: SparkSession, data_dir: str) -> m.FatigueModel:
-    """Train, calibrate and save the model from the training table of a data folder.
+    """Train, calibrate and save the model from the training table of a data folder."""
+    return _train(spark, _model_folder(spark, data_dir), tables.historical_runs(spark, data_dir))[0]
 
-    Each run has a folder of its own and is listed once it is complete, so applications that
-    still read an earlier model are not disturbed.
-    """
-    models = _model_folder(spark, data_dir)
+
+def _train(spark: SparkSession, models: str, runs: DataFrame) -> tuple[m.FatigueModel, Row]:
+    """Each training has a folder of its own and is listed once it is complete, so applications
+    that still read an earlier model are not disturbed."""
     folder = f"{models}/{uuid.uuid4().hex}"
-    clean = m.training_rows(tables.historical_runs(spark, data_dir))
-    fitted, _ = _fit_and_save(spark, m.split_rows(clean), folder)
+    fitted, found = _fit_and_save(spark, m.split_rows(m.training_rows(runs)), folder)
     write_holdout(fitted.holdout, f"{folder}/holdout_csv")
     _list(spark, models, folder)
-    return fitted
+    return fitted, found
+
+
+def release_from_csv(spark: SparkSession, path: str) -> dict:
+    """Train on CSV files of past runs and release the model, its holdout and its threshold.
+
+    A later release for the same path replaces this one. Returns the row counts and the error
+    on the holdout.
+    """
+    runs = tables.read_training_csv(spark, path)
+    fitted, found = _train(spark, _folder_for(spark, path), runs)
+    return {
+        "csv_rows": runs.count(),
+        "train_rows": fitted.train.count(),
+        "holdout_rows": found["rows"],
+        "trained_rmse": found["rmse"],
+    }
+
+
+def validate_release(spark: SparkSession, path: str) -> dict:
+    """Measure the newest model released for CSV files again, on the holdout saved as CSV."""
+    released = _load(spark, _folder_for(spark, path))
+    if released is None:
+        raise FileNotFoundError(f"no model was released for the present files of {path}")
+    holdout = tables.read_training_csv(spark, f"{released.path}/holdout_csv")
+    found = m.regression_metrics(m.predict(holdout, released.model)).first()
+    return {"validated_rmse": found["rmse"], "threshold": released.threshold}
 
 
 def fatigue_model(spark: SparkSession, data_dir: str, retrain: bool = False) -> m.FatigueModel:

@@ -7,12 +7,14 @@ return lazy DataFrames, so filters and column selections of the jobs reach the P
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runlytics.context import table_path, use_utc
 from runlytics.schemas import (
     ACTIVITY_SCHEMA,
     ACTIVITY_STREAM_SCHEMA,
     AIR_DAY_SCHEMA,
+    TRAINING_SCHEMA,
     WEATHER_DAY_SCHEMA,
 )
 
@@ -72,9 +74,13 @@ def historical_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a training or holdout CSV written with a header; column types are inferred."""
+    """Training or holdout rows from CSV files with a header, in any order of columns.
+
+    Empty fields and text that is no number read as null. Other columns are left out.
+    """
     use_utc(spark)
-    return spark.read.csv(path, header=True, inferSchema=True)
+    rows = spark.read.csv(path, header=True)
+    return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in TRAINING_SCHEMA.fields])
 
 
 def read_activities_json(spark: SparkSession, list_path: str, payload_path: str):
