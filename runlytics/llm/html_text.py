@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -62,10 +63,14 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        self.counts: Counter[str] = Counter()  # of open elements, so that stray end tags cost nothing
 
     def _close(self, tags: set[str], within: set[str]) -> None:
+        if not any(self.counts[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in tags:
+                self.counts.subtract(element.tag for element in self.open[depth:])
                 del self.open[depth:]
                 return
             if self.open[depth].tag in within:
@@ -73,7 +78,7 @@ class TreeBuilder(HTMLParser):
 
     def _end_head(self) -> None:
         if self.open[-1].tag == "head":
-            self.open.pop()
+            self.counts[self.open.pop().tag] -= 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD_CONTENT:
@@ -97,6 +102,7 @@ class TreeBuilder(HTMLParser):
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
+            self.counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
