@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ESCAPES = [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")]
+SLASH = "&sol;"
 
 
 def escape(text: Column) -> Column:
@@ -25,6 +26,11 @@ def unescape(text: Column) -> Column:
     return text
 
 
+def escape_role(role: Column) -> Column:
+    """Escape a role, its slashes too, so that no role looks like the end of a block."""
+    return F.replace(escape(role), F.lit("/"), F.lit(SLASH))
+
+
 def format_chats(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """Write each conversation as one text.
 
@@ -44,7 +50,7 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant") -> DataFrame
 
     def segments(this: Column, i: Column) -> Column:
         follows = (i > 0) & F.get("turns", i - 1)["role"].eqNullSafe(this["role"])
-        role = escape(this["role"])
+        role = escape_role(this["role"])
         marker = F.when(follows, F.concat(F.lit("<"), role, F.lit(">>"))).otherwise(
             F.concat(F.when(i > 0, "</>").otherwise(""), F.lit("<"), role, F.lit(">"))
         )
@@ -75,7 +81,7 @@ def read_turns(text: Column) -> Column:
 
     def turn(part: Column) -> Column:
         return F.struct(
-            unescape(F.substring_index(part, ">", 1)).alias("role"),
+            unescape(F.replace(F.substring_index(part, ">", 1), F.lit(SLASH), F.lit("/"))).alias("role"),
             unescape(F.substring_index(part, ">", -1)).alias("text"),
         )
 

@@ -247,6 +247,8 @@ def test_chats_read_back_exactly(spark):
         (2, None, None, None),
         (2, 5, "a>b+", "same"),
         (2, 5, "a>b+", "same"),
+        (3, 1, "/", ""),
+        (3, 2, "a/&sol;", "/"),
         (None, 1, "assistant", ""),
     ]
     chats = format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
@@ -255,6 +257,7 @@ def test_chats_read_back_exactly(spark):
     assert result == {
         1: ([("user", "&amp;<user+>"), ("assistant", "first"), ("assistant", "</><user> &lt; ok")], "first</><user> &lt; ok"),
         2: ([("", ""), ("a>b+", "same"), ("a>b+", "same")], ""),
+        3: ([("/", ""), ("a/&sol;", "/")], ""),
         None: ([("assistant", "")], ""),
     }
 
