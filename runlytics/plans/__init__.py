@@ -21,6 +21,7 @@ JOBS = {
     "session_band_overview": efficiency.session_band_overview,
     "latest_efficiency": efficiency.latest_efficiency,
     "efficiency_feed": efficiency.efficiency_feed,
+    "cardiac_drift": efficiency.cardiac_drift,
     "session_summaries": summaries.session_summaries,
     "summary_bands": summaries.summary_bands,
     "recent_summaries": summaries.recent_summaries,

@@ -50,3 +50,8 @@ def efficiency_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         entries, feeds.EFFICIENCY_FEED_SIZE, order=[F.col("window_start").desc()]
     )
     return newest.drop("newest_rank")
+
+
+def cardiac_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each session's cadence per heartbeat falls from its first half to its second."""
+    return eff.cardiac_drift(with_event_time(track_points(spark, data_dir)))
