@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..context import materialize
 from .texts import id_and_text
 
 
@@ -16,7 +17,9 @@ def exact_duplicates(
     Texts are equal when they are identical after each run of ASCII white space becomes one
     space. Copies are combined inside each task, then within one of ``salts`` parts of their
     digest's group, then over all parts, so a text that fills a third of the table reaches the
-    last step as at most ``salts`` rows. Every step groups by the whole text as well as by its
+    last step as at most ``salts`` rows. The few rows left for copied texts are stored before all
+    documents look up theirs, so that adaptive execution can split that join where one text is
+    frequent. Every step groups by the whole text as well as by its
     digest. Should two different texts ever share a SHA-256, the job stops.
 
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
@@ -46,10 +49,12 @@ def exact_duplicates(
         )
     )
     clash = F.raise_error(F.lit("two different texts have the same SHA-256")).cast("long")
-    copied = groups.where("group_size > 1").select(
-        "text_sha256",
-        F.when(F.col("texts") == 1, F.col("keep_id")).otherwise(clash).alias("keep_id"),
-        "group_size",
+    copied = materialize(
+        groups.where("group_size > 1").select(
+            "text_sha256",
+            F.when(F.col("texts") == 1, F.col("keep_id")).otherwise(clash).alias("keep_id"),
+            "group_size",
+        )
     )
     return (
         texts.select("doc_id", "text_sha256")
