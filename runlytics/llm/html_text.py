@@ -41,19 +41,32 @@ IMPLIED_ENDS = {
     "body": ({"head"}, {"html"}),
 }
 P_BOUNDS = (BLOCKS | {"foreignobject"}) - {"p"}
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
+# The most columns and rows that HTML lets a cell span.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 
 
 class Element:
     """An element with its children: texts and further elements.
 
-    ``svg`` is "drawing" inside an SVG drawing, "label" inside one of its texts, and else empty.
+    An element that is not ``visible`` is left out with all it holds. The texts of a ``blank`` one
+    are left out, but not those of elements inside that are visible again. ``folded`` marks closed
+    details, of which only the summary is seen. ``svg`` is "drawing" inside an SVG drawing, "label"
+    inside one of its texts, and else empty. ``columns`` and ``rows`` are what a table cell spans.
     """
 
-    __slots__ = ("children", "svg", "tag", "visible")
+    __slots__ = ("blank", "children", "columns", "folded", "rows", "svg", "tag", "visible")
 
-    def __init__(self, tag: str, visible: bool = True, svg: str = ""):
-        self.tag, self.visible, self.svg, self.children = tag, visible, svg, []
+    def __init__(self, tag: str, visible: bool = True, svg: str = "", blank: bool = False):
+        self.tag, self.visible, self.svg, self.blank, self.children = tag, visible, svg, blank, []
+        self.folded, self.columns, self.rows = False, 1, 1
+
+
+def _span(value: str | None, most: int) -> int:
+    """How many columns or rows a cell spans; one where the attribute is missing or broken."""
+    digits = re.match(r"\s*0*([1-9][0-9]{0,5})", value or "")
+    return min(int(digits[1]), most) if digits else 1
 
 
 class TreeBuilder(HTMLParser):
@@ -90,15 +103,25 @@ class TreeBuilder(HTMLParser):
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
         given = dict(attrs)
-        visible = tag not in UNSEEN and "hidden" not in given and not HIDING_STYLE.search(given.get("style") or "")
-        svg = self.open[-1].svg
+        style, parent = given.get("style") or "", self.open[-1]
+        visible = tag not in UNSEEN and "hidden" not in given and not NOT_DISPLAYED.search(style)
+        visible = visible and not (parent.folded and tag != "summary") and (tag != "dialog" or "open" in given)
+        stated = VISIBILITY.search(style)
+        blank = stated[1].lower() != "visible" if stated else parent.blank
+        if tag == "option":
+            parent.children.append(" ")
+        svg = parent.svg
         if svg:
             visible = visible and tag not in UNDRAWN and given.get("display") != "none"
             if tag == "tspan" and given.keys() & {"x", "y"}:  # placed apart from the text before it
                 self.open[-1].children.append(" ")
         if tag in {"svg", "text", "foreignobject"} and (svg or tag == "svg"):
             svg = {"svg": "drawing", "text": "label", "foreignobject": ""}[tag]
-        element = Element(tag, visible, svg)
+        element = Element(tag, visible, svg, blank)
+        element.folded = tag == "details" and "open" not in given
+        if tag in {"td", "th"}:
+            element.columns = _span(given.get("colspan"), MOST_COLUMNS)
+            element.rows = _span(given.get("rowspan"), MOST_ROWS)
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -111,8 +134,9 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip():
             self._end_head()
-        if self.open[-1].svg != "drawing":
-            self.open[-1].children.append(data)
+        element = self.open[-1]
+        if not (element.svg == "drawing" or element.blank or element.folded):
+            element.children.append(data)
 
 
 class Layout:
@@ -151,22 +175,72 @@ class Layout:
         return "\n".join(self.lines).strip("\n")
 
 
-def _aligned(rows: list[list[str]]) -> list[str]:
-    """Table rows as lines in which the cells of a column start at the same place."""
-    cells = [[" ".join(cell.split()) for cell in row] for row in rows if any(row)]
-    widths = [
-        max(len(row[k]) for row in cells if k < len(row)) for k in range(max(map(len, cells), default=0))
-    ]
-    return ["  ".join(c.ljust(w) for c, w in zip(row, widths, strict=False)).rstrip() for row in cells]
+class Table:
+    """Collects the cells of a table, each with the columns it covers, and aligns them."""
+
+    def __init__(self):
+        self.rows: list[list[tuple[int, int, str]]] = []
+        self.taken: dict[int, tuple[int, int]] = {}  # first column: next column, last row
+        self.skips: dict[int, tuple[int, int]] = {}  # the same for neighbours taken together
+        self.start_row()
+
+    def start_row(self) -> None:
+        self.rows.append([])
+        self.column = 0
+
+    def add(self, text: str, columns: int, rows: int) -> None:
+        """Place a cell in the next columns that no cell of an earlier row reaches into."""
+        row, first, until = len(self.rows) - 1, self.column, MOST_ROWS + len(self.rows)
+        while True:
+            stop, last = self.skips.get(self.column, (0, -1))
+            if last < row:
+                stop, last = self.taken.get(self.column, (0, -1))
+            if last < row:
+                break
+            self.column, until = stop, min(until, last)
+        if self.column > first:
+            self.skips[first] = (self.column, until)
+        start, self.column = self.column, self.column + columns
+        if rows > 1:
+            self.taken[start] = (self.column, row + rows - 1)
+        self.rows[-1].append((start, self.column, " ".join(text.split())))
+
+    def lines(self) -> list[str]:
+        """The rows that hold text, with the cells of a column starting at the same place.
+
+        Where a few long cells would fill a table with far more spaces than text, its cells are
+        set apart by two spaces only.
+        """
+        rows = [row for row in self.rows if any(text for _, _, text in row)]
+        ends: dict[int, list[tuple[int, int]]] = {0: []}
+        for start, stop, text in (cell for row in rows for cell in row):
+            ends.setdefault(start, [])
+            ends.setdefault(stop, []).append((start, len(text) + 2))
+        places, place = {}, 0
+        for column in sorted(ends):
+            place = max([place, *(places[start] + width for start, width in ends[column])])
+            places[column] = place
+        size = sum(len(text) + 2 for row in rows for _, _, text in row)
+        if sum(places[row[-1][0]] for row in rows) > 1000 + 50 * size:
+            return ["  ".join(text for _, _, text in row if text) for row in rows]
+        lines = []
+        for row in rows:
+            parts, length = [], 0
+            for start, _, text in row:
+                parts += [" " * (places[start] - length), text]
+                length = places[start] + len(text)
+            lines.append("".join(parts).rstrip())
+        return lines
 
 
 def visible_text(html: str) -> str:
     """Render the visible text of a page.
 
     Blocks start new lines, paragraphs and headings are set apart by an empty line, list items
-    carry a bullet or their number, and the cells of a table are aligned in columns. Each label of
-    an SVG drawing has a line of its own. Broken
-    markup never fails: open elements end where HTML implies it, or with the page.
+    carry a bullet or their number, and the cells of a table are aligned in columns, also beside
+    cells that span several rows or columns. Each label of an SVG drawing has a line of its own.
+    Closed dialogs and details are not shown. Broken markup never fails: open elements end where
+    HTML implies it, or with the page.
     """
     builder = TreeBuilder()
     builder.feed(html)
@@ -192,8 +266,7 @@ def visible_text(html: str) -> str:
             if not ending:
                 flows.append(Layout())
             else:
-                text = flows.pop().text()
-                tables[-1][-1].append(text)
+                tables[-1].add(flows.pop().text(), node.columns, node.rows)
         elif tag in BLOCKS or (tag == "text" and node.svg):
             nested = tag in {"ul", "ol"} and len(lists) > ending
             flow.end_line(tag in SPACED and not nested)
@@ -202,25 +275,31 @@ def visible_text(html: str) -> str:
                 lists.pop()
             else:
                 lists.append([tag, 0])
-        elif tag == "li" and not ending and lists:
+        elif tag == "li" and ending:
+            flow.mark = ""
+        elif tag == "li" and lists:
             lists[-1][1] += 1
             bullet = "- " if lists[-1][0] == "ul" else f"{lists[-1][1]}. "
             flow.mark = "  " * (len(lists) - 1) + bullet
         elif tag == "table":
             if ending:
-                flow.lines += _aligned(tables.pop())
+                flow.lines += tables.pop().lines()
                 flow.end_line(True)
             else:
-                tables.append([[]])
+                tables.append(Table())
         elif tag == "tr" and tables and not ending:
-            tables[-1].append([])
+            tables[-1].start_row()
         elif tag == "pre":
             preformatted += -1 if ending else 1
     return flows[0].text()
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """The visible text of every page: ``page_id`` and ``text``. Null pages have empty text."""
+    """The visible text of every page: ``page_id`` and ``text``.
+
+    Returns one row per input row, repeated rows and rows without an id included. Null and empty
+    pages have empty text. Other columns take no part.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
