@@ -9,12 +9,17 @@ from ..context import materialize
 
 
 def _contract(edges: DataFrame) -> DataFrame:
-    """Link all neighbours of each node to its smallest one: first the larger, then the smaller."""
+    """Link all neighbours of each node to its smallest one: first the larger, then the smaller.
+
+    The smallest neighbours are stored before the edges look them up, because adaptive execution
+    splits the edges of a hub over several tasks only where no side of the join is aggregated.
+    """
     both = edges.union(edges.select("b", "a"))
-    smallest = both.groupBy("a").agg(F.min("b").alias("m"))
+    smallest = materialize(both.groupBy("a").agg(F.min("b").alias("m")))
     larger = both.join(smallest, "a").where("b > a")
     down = larger.select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
-    smallest = down.groupBy("a").agg(F.min("b").alias("m"))
+    down = materialize(down)
+    smallest = materialize(down.groupBy("a").agg(F.min("b").alias("m")))
     smaller = down.join(smallest, "a").where("b != m").select("b", "m")
     return smaller.union(smallest).toDF("a", "b").distinct()
 

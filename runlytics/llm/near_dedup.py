@@ -167,7 +167,7 @@ def _links_between(rows: DataFrame, percent: int) -> DataFrame:
     rows = rows.select("key", "rep", "label", "shingles", F.size("shingles").cast("long").alias("n"))
     total = rows.agg(F.sum("n")).first()[0] or 0
     blocks = F.ceil(F.col("size") * 2 / SHINGLES_AT_ONCE)
-    cut = rows.groupBy("key").agg(F.sum("n").alias("size")).select("key", blocks.alias("blocks"))
+    cut = materialize(rows.groupBy("key").agg(F.sum("n").alias("size")).select("key", blocks.alias("blocks")))
     own = F.pmod(F.xxhash64("rep"), F.col("blocks"))
     pairs = (
         rows.join(cut, "key")
@@ -195,7 +195,8 @@ def near_duplicates(
     bucket it falls into, which links large groups of near copies with few comparisons. Buckets
     whose members are still in different groups are then searched for links between these, so
     no link between two groups is lost, and no group is expanded into all its pairs. Every link
-    is confirmed on the whole shingle sets.
+    is confirmed on the whole shingle sets. Aggregates are stored before rows look them up, so
+    that adaptive execution can split the join of a frequent text or bucket over several tasks.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     id that links reach) and ``kept`` (it is this document). Texts without words are linked
@@ -205,11 +206,11 @@ def near_duplicates(
     docs = id_and_text(docs, id_col, text_col)
     sketches = materialize(_sketches(docs, words, percent))
     known = sketches.where("doc_id is not null and digest is not null")
-    same = known.groupBy("digest").agg(F.min("doc_id").alias("rep"))
+    same = materialize(known.groupBy("digest").agg(F.min("doc_id").alias("rep")))
     members = known.join(same, "digest").select("doc_id", "rep", "keys")
     keys = members.where("doc_id = rep").select("rep", F.explode("keys").alias("key"))
     ends = keys.groupBy("key").agg(F.min("rep").alias("low"), F.max("rep").alias("high"))
-    shared = materialize(keys.join(ends.where("low < high"), "key"))
+    shared = materialize(keys.join(materialize(ends.where("low < high")), "key"))
 
     wanted = shared.select(F.col("rep").alias("doc_id")).distinct()
     sets = materialize(_sets(docs.join(wanted, "doc_id", "left_semi"), words))
@@ -222,7 +223,7 @@ def near_duplicates(
         "key", "rep", F.coalesce("component_id", "rep").alias("label")
     )
     split = labelled.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y"))
-    apart = labelled.join(split.where("x < y").select("key"), "key")
+    apart = labelled.join(materialize(split.where("x < y").select("key")), "key")
     more = _links_between(apart.join(sets, apart["rep"] == sets["doc_id"]), percent)
 
     copies = members.where("doc_id != rep").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
