@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlytics.context import scratch_path, table_path
+from runlytics.context import materialize, scratch_path, table_path
 from runlytics.llm.decontaminate import benchmark_overlap
 from runlytics.llm.jobs import ACCEPTED_SCORE, held_out
 from runlytics.llm.line_dedup import remove_repeated_lines
 from runlytics.llm.near_dedup import near_duplicates
 from runlytics.llm.packing import pack_documents
 from runlytics.llm.quality import fit_quality, score_quality
+from runlytics.llm.texts import texts_of
 from runlytics.llm.tokens import tokenizer_path
 
 
@@ -37,14 +38,14 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles.
 
-    Documents are compared as they were before they lost passages, because what is left of a near
-    copy may no longer resemble its original.
+    Documents are compared as they are now. Those that lost passages are also compared as they were
+    before, because what is left of a near copy may no longer resemble its original.
     """
-    ids = scratch_path(spark, "compared")  # as a table, with a known size, by which Spark joins
-    docs.select("doc_id").distinct().write.parquet(ids)
     whole = spark.read.parquet(table_path(data_dir, "documents"))
-    texts = whole.join(spark.read.parquet(ids), "doc_id", "left_semi")
-    groups = near_duplicates(texts, words=5, percent=80)
+    now, before = docs.select("doc_id", "n_chars"), whole.select("doc_id", F.col("n_chars").alias("before"))
+    shortened = now.join(before, "doc_id").where(~F.col("n_chars").eqNullSafe(F.col("before")))
+    earlier = materialize(texts_of(whole, materialize(shortened.select("doc_id").distinct())))
+    groups = near_duplicates(docs.select("doc_id", "text").union(earlier), words=5, percent=80)
     dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("dropped")).distinct()
     return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")
 

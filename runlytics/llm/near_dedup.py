@@ -16,7 +16,7 @@ from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 from ..context import materialize
 from .components import connected_components
-from .texts import WHITESPACE_WORDS, id_and_text, text_slices, words_of
+from .texts import WHITESPACE_WORDS, IdFilter, id_and_text, text_slices, words_of
 
 ROWS_PER_BAND = 5
 MISSED = 1e-5
@@ -107,7 +107,8 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, keys array<long>")
 
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
+def _sets(docs: DataFrame, words: int, wanted: DataFrame) -> DataFrame:
+    """The shingle sets of the documents in ``wanted``, and of a few others."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = [s.view(np.int64) for s in shingle_sets(batch["text"], words)]
@@ -115,7 +116,7 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
                 [batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"]
             )
 
-    return docs.mapInArrow(run, "doc_id long, shingles array<long>")
+    return IdFilter(wanted).apply(docs, run, "doc_id long, shingles array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -158,13 +159,15 @@ def _join_labels(rows: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _links_between(rows: DataFrame, percent: int) -> DataFrame:
+def _links_between(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between groups (``label``) that meet in a bucket (``key``), from whole sets.
 
     Small buckets share a task. One with many shingles is cut into blocks, and each pair of its
-    blocks is a group of its own, so that a task holds about ``SHINGLES_AT_ONCE`` shingles.
+    blocks is a group of its own, so that a task holds about ``SHINGLES_AT_ONCE`` shingles. Tasks
+    are planned from the sizes of the sets; the sets themselves join last.
     """
-    rows = rows.select("key", "rep", "label", "shingles", F.size("shingles").cast("long").alias("n"))
+    sizes = sets.select(F.col("doc_id").alias("rep"), F.size("shingles").cast("long").alias("size"))
+    rows = materialize(rows.join(sizes.groupBy("rep").agg(F.sum("size").alias("n")), "rep"))
     total = rows.agg(F.sum("n")).first()[0] or 0
     blocks = F.ceil(F.col("size") * 2 / SHINGLES_AT_ONCE)
     cut = materialize(rows.groupBy("key").agg(F.sum("n").alias("size")).select("key", blocks.alias("blocks")))
@@ -174,6 +177,8 @@ def _links_between(rows: DataFrame, percent: int) -> DataFrame:
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("task", F.pmod("key", F.lit(1 + total * 2 // SHINGLES_AT_ONCE)))
+        .join(sets.withColumnRenamed("doc_id", "rep"), "rep")
+        .select("task", "own", "other", "key", "rep", "label", "shingles")
     )
     return (
         pairs.groupBy("task", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
@@ -213,7 +218,7 @@ def near_duplicates(
     shared = materialize(keys.join(materialize(ends.where("low < high")), "key"))
 
     wanted = shared.select(F.col("rep").alias("doc_id")).distinct()
-    sets = materialize(_sets(docs.join(wanted, "doc_id", "left_semi"), words))
+    sets = materialize(_sets(docs, words, wanted))
     first = shared.select("rep", F.explode(F.array("low", "high")).alias("end")).where("rep != end")
     first = first.select(F.least("rep", "end").alias("a"), F.greatest("rep", "end").alias("b")).distinct()
     links = materialize(_confirmed(first, sets, percent))
@@ -224,7 +229,7 @@ def near_duplicates(
     )
     split = labelled.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y"))
     apart = labelled.join(materialize(split.where("x < y").select("key")), "key")
-    more = _links_between(apart.join(sets, apart["rep"] == sets["doc_id"]), percent)
+    more = _links_between(apart, sets, percent)
 
     copies = members.where("doc_id != rep").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
     groups = connected_components(links.union(more).union(copies))

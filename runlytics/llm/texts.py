@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
+SLOTS_PER_ID, MOST_SLOTS = 16, 1 << 28
 
 
 def id_and_text(
@@ -48,6 +49,45 @@ def text_slices(
         pa.default_memory_pool().release_unused()
 
 
+class IdFilter:
+    """Finds the rows of some ids while their table is scanned, without a shuffle of its texts.
+
+    Each id marks one of many slots, whose bits all tasks hold. No row of the ids is lost; about one
+    in ``SLOTS_PER_ID`` of the others passes too, and more where the ids are so many that
+    ``MOST_SLOTS``, which bounds the memory, leaves fewer slots to each.
+    """
+
+    def __init__(self, ids: DataFrame):
+        wanted = SLOTS_PER_ID * max(ids.count(), 64)
+        self.slots = min(MOST_SLOTS, 1 << wanted.bit_length())
+        marks = ids.select(self.slot().alias("slot")).groupBy(F.expr("slot div 64").alias("word"))
+        found = marks.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toArrow()
+        bits = np.zeros(self.slots // 64, np.int64)
+        bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+        self.bits = ids.sparkSession.sparkContext.broadcast(bits)
+
+    def slot(self) -> Column:
+        """The slot of each ``doc_id``."""
+        return F.pmod(F.xxhash64("doc_id"), F.lit(self.slots))
+
+    def apply(self, docs: DataFrame, run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str):
+        """``docs.mapInArrow(run, schema)`` on the rows that pass."""
+        bits = self.bits
+
+        def passing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                slot = batch["_slot"].to_numpy()
+                yield batch.filter(pa.array(bits.value[slot >> 6] >> (slot & 63) & 1 == 1)).drop_columns(["_slot"])
+
+        return docs.withColumn("_slot", self.slot()).mapInArrow(lambda batches: run(passing(batches)), schema)
+
+
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of the rows whose id is among ``ids``, each as often as it occurs."""
+    found = IdFilter(ids).apply(docs.select("doc_id", "text"), iter, "doc_id long, text string")
+    return found.join(ids.select("doc_id"), "doc_id", "left_semi")
+
+
 def byte_values(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and the offsets at which each text starts."""
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][: len(texts) + 1]
