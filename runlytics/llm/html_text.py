@@ -45,6 +45,7 @@ NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
 # The most columns and rows that HTML lets a cell span.
 MOST_COLUMNS, MOST_ROWS = 1000, 65534
+WIDEST_GAP = 200
 
 
 class Element:
@@ -208,8 +209,8 @@ class Table:
     def lines(self) -> list[str]:
         """The rows that hold text, with the cells of a column starting at the same place.
 
-        Where a few long cells would fill a table with far more spaces than text, its cells are
-        set apart by two spaces only.
+        Neighbours in a row are at most ``WIDEST_GAP`` spaces apart. Beside a very long cell the gap
+        ends there, whatever else the table holds.
         """
         rows = [row for row in self.rows if any(text for _, _, text in row)]
         ends: dict[int, list[tuple[int, int]]] = {0: []}
@@ -220,15 +221,12 @@ class Table:
         for column in sorted(ends):
             place = max([place, *(places[start] + width for start, width in ends[column])])
             places[column] = place
-        size = sum(len(text) + 2 for row in rows for _, _, text in row)
-        if sum(places[row[-1][0]] for row in rows) > 1000 + 50 * size:
-            return ["  ".join(text for _, _, text in row if text) for row in rows]
         lines = []
         for row in rows:
-            parts, length = [], 0
-            for start, _, text in row:
-                parts += [" " * (places[start] - length), text]
-                length = places[start] + len(text)
+            parts, end = [], 0
+            for start, _, text in (cell for cell in row if cell[2]):
+                parts += [" " * min(places[start] - end, WIDEST_GAP), text]
+                end = places[start] + len(text)
             lines.append("".join(parts).rstrip())
         return lines
 

@@ -44,6 +44,13 @@ def test_cells_stand_under_their_columns():
     ]
 
 
+def test_rows_look_alike_in_short_and_long_tables():
+    start = "<table><tr><td>" + "x" * 400 + "<td>y"
+    short, long = (visible_text(start + "<tr><td>a<td>b" * n).split("\n") for n in (10, 5000))
+    assert short[0] == "x" * 400 + "  y" and short[1] == "a" + " " * 200 + "b"
+    assert long[:11] == short and set(long[11:]) == {short[1]}
+
+
 def test_what_a_reader_does_not_see_is_left_out():
     assert visible_text("<details>no<summary>More</summary>no<p>no</details><details open>yes</details>") == "More\nyes"
     assert visible_text("<dialog>no</dialog><dialog open>yes</dialog>") == "yes"
