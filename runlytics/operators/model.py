@@ -35,6 +35,8 @@ MAX_DEPTH = 6
 FOREST_SEED = 42
 # Hash buckets of the split; its share is exact to about one bucket.
 SPLIT_BUCKETS = 10_000
+# The forest keeps its rows in memory, about 300 bytes each, far more than they take in a file.
+ROWS_PER_PART = 250_000
 
 
 def training_rows(runs: DataFrame) -> DataFrame:
@@ -82,6 +84,13 @@ def hold_out_keys(
     return rows.withColumn("subset", F.when(held_out, "holdout").otherwise("train"))
 
 
+def in_even_parts(rows: DataFrame, size: int = ROWS_PER_PART) -> DataFrame:
+    """All rows, in partitions of about ``size`` rows at most, so that what a training task holds
+    does not grow with the table. Rows that fit into one partition stay where they are."""
+    parts = -(-rows.count() // size)
+    return rows.repartition(max(parts, rows.rdd.getNumPartitions())) if parts > 1 else rows
+
+
 def build_pipeline(
     num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = FOREST_SEED
 ) -> Pipeline:

@@ -79,7 +79,7 @@ def _fit_and_save(
     """Write a tagged split, train on one side of it, calibrate on the other, and save all."""
     split.write.parquet(f"{folder}/split")
     split = spark.read.parquet(f"{folder}/split")
-    model = m.build_pipeline().fit(split.filter(F.col("subset") == "train"))
+    model = m.build_pipeline().fit(m.in_even_parts(split.filter(F.col("subset") == "train")))
     metrics = m.regression_metrics(m.predict(split.filter(F.col("subset") == "holdout"), model))
     found = metrics.withColumn("threshold", m.calibrated_threshold(F.col("rmse"))).first()
     threshold = DEFAULT_THRESHOLD if found["threshold"] is None else found["threshold"]

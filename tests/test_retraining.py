@@ -12,6 +12,13 @@ from runlytics.plans import model
 from runlytics.sources import tables
 
 
+def test_no_training_task_holds_a_large_part_of_the_rows(spark):
+    rows = spark.range(5000).coalesce(1)
+    sizes = m.in_even_parts(rows, 500).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in sizes) == 5000 and max(row["count"] for row in sizes) <= 600
+    assert m.in_even_parts(rows, 5000) is rows
+
+
 def test_whole_keys_are_held_out(spark):
     for keys in (0, 1, 2, 3, 2000):
         rows = spark.range(keys * 3).select((F.col("id") % max(1, keys)).alias("run"))
