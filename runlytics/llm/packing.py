@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from .texts import id_and_text, text_slices
+from .texts import SMALL_SLICE_BYTES, id_and_text, text_slices
 from .tokens import piece_encoder
 
 POOL_TOKENS = 4 << 20
@@ -118,7 +118,7 @@ def pack_documents(
             lengths = np.array([len(part) for _, _, part, _ in pool], np.int64)
             return sequences([[pool[i] for i in window] for window in best_fit(lengths, size)])
 
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SMALL_SLICE_BYTES):
             ids, bounds = encoder.encode(batch["text"])
             full = []
             for doc_id, a, b in zip(batch["doc_id"].to_pylist(), bounds[:-1], bounds[1:], strict=True):

@@ -13,7 +13,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import WHITESPACE_WORDS, byte_values, id_and_text, text_slices, words_of
+from .texts import (
+    SMALL_SLICE_BYTES,
+    WHITESPACE_WORDS,
+    byte_values,
+    id_and_text,
+    text_slices,
+    with_text_of_row,
+    words_of,
+)
 
 MAX_TRAINING_ROWS = 20_000
 BYTE_CLASSES = 7  # upper case, lower case, digits, spaces, line feeds, other ASCII, the rest
@@ -140,7 +148,7 @@ def fit_quality(
     labels = labels.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share * 1_000_000)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SMALL_SLICE_BYTES):
             rows = pa.array(list(statistics(batch["text"])), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch["label"], rows], ["label", "statistics"])
 
@@ -173,9 +181,10 @@ def score_quality(
     trees = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        batches = with_text_of_row(batches, text_col) if with_row else batches
+        for batch in text_slices(batches, SMALL_SLICE_BYTES):
             scores = pa.array(trees.value.scores(statistics(batch["text"])))
             yield batch.drop_columns("text").append_column("score", scores)
 
     schema = texts.drop("text").schema.add("score", "double")
-    return texts.mapInArrow(run, schema)
+    return (texts.drop("text") if with_row else texts).mapInArrow(run, schema)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
+SMALL_SLICE_BYTES = 1 << 20  # for steps that need many times the memory of their texts
 SLOTS_PER_ID, MOST_SLOTS = 16, 1 << 28
 
 
@@ -49,6 +50,12 @@ def text_slices(
         pa.default_memory_pool().release_unused()
 
 
+def with_text_of_row(batches: Iterable[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
+    """Add the ``text`` (null: empty) that the struct ``row`` holds, so it need not be sent twice."""
+    for batch in batches:
+        yield batch.append_column("text", pc.fill_null(batch["row"].field(text_col), ""))
+
+
 class IdFilter:
     """Finds the rows of some ids while their table is scanned, without a shuffle of its texts.
 

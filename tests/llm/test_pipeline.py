@@ -6,6 +6,7 @@ import random
 
 import corpus_pipeline
 from runlytics.llm.line_dedup import remove_repeated_lines
+from runlytics.llm.quality import fit_quality, score_quality
 from runlytics.llm.texts import texts_of
 
 
@@ -48,6 +49,15 @@ def test_near_copies_are_found_before_and_after_passages_are_removed(spark, tmp_
     assert sorted((row.doc_id, row.text) for row in kept.collect()) == [(i, now[i]) for i in (1, 3, 5)]
 
 
+def test_rows_carry_their_text_to_the_classifier_once(spark):
+    docs = spark.createDataFrame([(1, "a b", 3), (2, None, 0)], "doc_id long, text string, n_chars long")
+    model = fit_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    scored = score_quality(docs, model, with_row=True)
+    sent = scored._jdf.queryExecution().analyzed().children().head().output().toString()
+    assert "row#" in sent and "text#" not in sent
+    assert sorted(tuple(r.row) for r in scored.collect()) == [(1, "a b", 3), (2, None, 0)]
+
+
 def test_texts_are_found_by_id(spark):
     docs = spark.range(20_000).selectExpr("id div 2 as doc_id", "string(id) as text")
     found = texts_of(docs, spark.range(0, 10_000, 7).toDF("doc_id")).collect()
