@@ -47,7 +47,8 @@ def shingle_sets(texts: pa.StringArray, words: int) -> Iterator[np.ndarray]:
         if 0 < stop - start < words:
             yield _chain(hashes[start:stop], stop - start)
         else:
-            yield np.unique(shingles[start : max(start, stop - words + 1)])
+            found = np.sort(shingles[start : max(start, stop - words + 1)])
+            yield found[np.append(True, found[1:] != found[:-1])] if len(found) else found
 
 
 @dataclass(frozen=True)
@@ -73,9 +74,10 @@ class MinMaxSketch:
         factors, shifts = np.random.default_rng(7).integers(0, 1 << 32, (2, half), np.uint32)
         values = (shingles >> np.uint64(32)).astype(np.uint32)
         low, high = np.full(half, 0xFFFFFFFF, np.uint32), np.zeros(half, np.uint32)
-        for start in range(0, len(values), 4096):
-            permuted = values[start : start + 4096, None] * (factors | np.uint32(1)) + shifts
-            low, high = np.minimum(low, permuted.min(0)), np.maximum(high, permuted.max(0))
+        for start in range(0, len(values), 2048):
+            permuted = values[start : start + 2048] * (factors[:, None] | np.uint32(1))
+            permuted += shifts[:, None]
+            low, high = np.minimum(low, permuted.min(1)), np.maximum(high, permuted.max(1))
         signature = np.concatenate([low, high])[: self.bands * ROWS_PER_BAND].astype(np.uint64)
         bands = np.arange(self.bands, dtype=np.uint64)
         return _chain(np.vstack([signature.reshape(ROWS_PER_BAND, -1), bands]), ROWS_PER_BAND + 1)[0]
