@@ -130,7 +130,10 @@ def environment_timeline(
     covered by its own pieces alone, however far it lies from any other, so the number of
     pieces follows the readings and the occupied hours, not the time between them.
     """
-    readings = _tagged_readings(weather_events, air_events)
+    return _timeline_pieces(_tagged_readings(weather_events, air_events), hours)
+
+
+def _timeline_pieces(readings: DataFrame, hours: DataFrame) -> DataFrame:
     changes = (
         readings.filter(F.col("w").isNotNull() | F.col("a").isNotNull())
         .select("session_id", "ts", "w", "a")
@@ -174,10 +177,14 @@ def with_environment_asof(
 
     ``points`` must carry the parsed event time in ``time_col``.
     """
+    return _with_readings_asof(points, _tagged_readings(weather_events, air_events), time_col)
+
+
+def _with_readings_asof(points: DataFrame, readings: DataFrame, time_col: str) -> DataFrame:
     hours = points.filter(F.col("session_id").isNotNull() & F.col(time_col).isNotNull()).select(
         "session_id", utc_hour_start(time_col).alias("hour")
     )
-    pieces = environment_timeline(weather_events, air_events, hours.distinct())
+    pieces = _timeline_pieces(readings, hours.distinct())
     p = points.withColumn("_hour", utc_hour_start(time_col)).alias("p")
     e = pieces.alias("e")
     cond = (
@@ -205,8 +212,9 @@ def reading_timelines(weather_events: DataFrame, air_events: DataFrame) -> DataF
 
 def merge_timelines(timelines: DataFrame) -> DataFrame:
     """One row per session from several with parts of its readings."""
-    return timelines.groupBy("session_id").agg(
-        *[F.array_distinct(F.flatten(F.collect_list(kind))).alias(kind) for kind in ("w", "a")]
+    w, a = (timelines.select("session_id", F.explode_outer(kind).alias(kind)) for kind in ("w", "a"))
+    return w.unionByName(a, allowMissingColumns=True).groupBy("session_id").agg(
+        F.collect_set("w").alias("w"), F.collect_set("a").alias("a")
     )
 
 
@@ -227,23 +235,15 @@ def with_environment_from_timelines(
     points: DataFrame, timelines: DataFrame, time_col: str = "ts"
 ) -> DataFrame:
     """Attach to every point the readings in force at its own time, as ``with_environment_asof``
-    does, from timelines that are already at hand.
+    does, from timelines that are already at hand. ``points`` is read twice.
 
-    A session has about one reading an hour, so each point looks through a short array.
+    Points never meet a whole timeline, so a session may have any number of readings.
     """
-    lines = timelines.select(F.col("session_id").alias("_session"), "w", "a")
-    at = lambda kind: F.array_max(F.filter(kind, lambda r: r["ts"] <= F.col(time_col)))
-    joined = (
-        points.join(lines, F.col("session_id") == F.col("_session"), "left")
-        .withColumns({"_w": at("w"), "_a": at("a")})
-        .select(
-            *points.columns,
-            F.col("_w.temperature").alias("temperature"),
-            F.col("_w.humidity").alias("humidity"),
-            truncate_to_int(F.col("_a.aqi_value")).alias("aqi"),
-        )
+    w, a = (
+        timelines.select("session_id", F.explode(kind).alias(kind)).withColumn("ts", F.col(f"{kind}.ts"))
+        for kind in ("w", "a")
     )
-    return with_defaults(joined)
+    return _with_readings_asof(points, w.unionByName(a, allowMissingColumns=True), time_col)
 
 
 def _array_hours(arrays: list[Column]) -> Column:
